@@ -1,0 +1,64 @@
+"""Tables kept as numbered snapshots with a log of the batches applied to them.
+
+Without a transactional table format, a merge that must be safe to rerun needs two
+things: a new state written beside the old one (never over the data it is computed
+from), and a record of which batch produced it. Each commit writes the full new state
+as Parquet into ``<uri>/version-<n>`` and then appends ``(version, batch)`` to
+``<uri>/_log``. Readers take the highest logged version. A batch already in the log is
+not applied again; a commit interrupted before its log entry leaves only an unlogged
+folder, which the retry overwrites.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+_LOG_SCHEMA = "version long, batch string"
+
+
+class SnapshotTable:
+    """A table at ``uri`` whose states are numbered snapshots (single writer)."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = uri.rstrip("/")
+
+    def _log(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.uri}/_log").collect()
+        except AnalysisException:
+            return []
+        return sorted((int(r.version), r.batch) for r in rows)
+
+    def version(self) -> int | None:
+        """The latest committed version, or None for a table never written."""
+        log = self._log()
+        return log[-1][0] if log else None
+
+    def applied(self, batch: str) -> bool:
+        """True when ``batch`` has already been committed."""
+        return any(b == str(batch) for _, b in self._log())
+
+    def _path(self, version: int) -> str:
+        return f"{self.uri}/version-{version:010d}"
+
+    def read(self) -> DataFrame | None:
+        """The latest committed state, or None for a table never written."""
+        version = self.version()
+        return None if version is None else self.spark.read.parquet(self._path(version))
+
+    def commit(self, df: DataFrame, batch: str) -> int:
+        """Write ``df`` as the next version, produced by ``batch``; returns the version.
+
+        A batch already in the log is skipped and its version returned unchanged.
+        """
+        log = self._log()
+        for version, done in log:
+            if done == str(batch):
+                return version
+        version = (log[-1][0] + 1) if log else 0
+        df.write.mode("overwrite").parquet(self._path(version))
+        (self.spark.createDataFrame([(version, str(batch))], _LOG_SCHEMA)
+             .coalesce(1).write.mode("overwrite").json(f"{self.uri}/_log/{version:010d}"))
+        return version
