@@ -74,7 +74,7 @@ def text_profile(df: DataFrame, group: str, col: str = "value") -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.when(F.col(col) == "", 1).otherwise(0)).cast("bigint").alias("n_empty_lines"),
         F.sum(F.size(space_tokens(col))).cast("bigint").alias("n_tokens"))
-    words = (tokenize(df, col, keep=[group]).groupBy(group, "word").agg()
+    words = (tokenize(df, col, keep=[group]).distinct()
              .groupBy(group).agg(F.count(F.lit(1)).alias("n_words")))
     return lines.join(words, group, "inner")
 

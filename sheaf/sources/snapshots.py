@@ -26,7 +26,8 @@ class SnapshotTable:
 
     def _log(self) -> list[tuple[int, str]]:
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.uri}/_log").collect()
+            rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.uri}/_log").collect())
         except AnalysisException:
             return []
         return sorted((int(r.version), r.batch) for r in rows)
