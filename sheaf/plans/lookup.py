@@ -26,13 +26,16 @@ def departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "departments")
 
 
-def enrich(staff: DataFrame, dept: DataFrame) -> DataFrame:
+def enrich(staff: DataFrame, dept: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Staff rows as nested records: Name, Age, Dept, Manager and
-    Financials{Salary, RevSalary = Salary * 1.1}; unmatched rows drop."""
+    Financials{Salary, RevSalary = Salary * 1.1}, after any ``keep`` columns.
+
+    Experience, Location and other columns do not reach the output; unmatched rows drop.
+    """
     df = columns.scale(staff, "RevSalary", "Salary", RAISE_FACTOR)
     df = columns.nest(df, "Financials", ["Salary", "RevSalary"])
     df = joins.lookup(df, dept.select("Dept", "Manager"), "Dept")
-    return df.select("Name", "Age", "Dept", "Manager", "Financials")
+    return df.select(*keep, "Name", "Age", "Dept", "Manager", "Financials")
 
 
 def enriched_staff(spark: SparkSession, tables_dir: str) -> DataFrame:

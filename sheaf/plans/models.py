@@ -40,8 +40,8 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("is_train", regression.in_first_share("emp_id", TRAIN_SHARE, SPLIT_SEED))
 
 
-def _fit_and_score(train: DataFrame, test: DataFrame, predictions_uri: str | None,
-                   spark: SparkSession) -> DataFrame:
+def fit_and_score(spark: SparkSession, train: DataFrame, test: DataFrame,
+                  predictions_uri: str | None) -> DataFrame:
     """Fit on ``train``, score ``test``, optionally save test predictions; one metrics row."""
     features = regression.assemble_features
     n_train = train.count()
@@ -71,8 +71,8 @@ def salary_regression(spark: SparkSession, tables_dir: str,
     (a fresh folder by default) and the errors are computed from the written rows.
     """
     rows = with_split(complete_rows(spark, tables_dir))
-    return _fit_and_score(rows.where("is_train"), rows.where("NOT is_train"),
-                          predictions_uri or fresh_path(spark, "salary-predictions"), spark)
+    return fit_and_score(spark, rows.where("is_train"), rows.where("NOT is_train"),
+                         predictions_uri or fresh_path(spark, "salary-predictions"))
 
 
 def salary_regression_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def salary_regression_imputed(spark: SparkSession, tables_dir: str) -> DataFrame
     for c in FEATURE_COLS:
         imputed = imputed.withColumn(c, F.col(f"_filled_{c}")).drop(f"_filled_{c}")
     rows = with_split(imputed.where(F.col(LABEL).isNotNull()))
-    return _fit_and_score(rows.where("is_train"), rows.where("NOT is_train"), None, spark)
+    return fit_and_score(spark, rows.where("is_train"), rows.where("NOT is_train"), None)
 
 
 def salary_fit_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,3 +225,66 @@ def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean absolute and mean squared error on the held-out rows."""
     return regression.regression_errors(holdout_predictions(spark, tables_dir), LABEL)
+
+
+def _samples_sql(x1: str = "Age", x2: str = "Experience", source: str = "employees",
+                 where: str = "Age IS NOT NULL AND Experience IS NOT NULL AND Salary IS NOT NULL"
+                 ) -> str:
+    return (f"SELECT emp_id, {x1} AS x1, {x2} AS x2, Salary AS y, "
+            f"('0x' || substr(md5('42:' || emp_id::VARCHAR), 1, 8))::BIGINT % 100 < 60 AS is_train "
+            f"FROM {source} WHERE {where}")
+
+
+def _moments_sql(rows: str, keys: str = "") -> str:
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    return (f"SELECT {sel}count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, "
+            f"var_pop(x1) AS s11, var_pop(x2) AS s22, covar_pop(x1, x2) AS s12, "
+            f"covar_pop(x1, y) AS s1y, covar_pop(x2, y) AS s2y FROM ({rows}) {group}")
+
+
+def _coef_sql(moments: str) -> str:
+    return (f"SELECT *, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1, "
+            f"(s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2, "
+            f"my - b1 * m1 - b2 * m2 AS b0 FROM ({moments})")
+
+
+def _keyed_regression_sql(samples: str) -> str:
+    coef = _coef_sql(_moments_sql(f"SELECT * FROM ({samples}) WHERE is_train"))
+    return (f"SELECT b0, b1, b2, n AS n_train, count(*) AS n_test, "
+            f"avg(abs(y - (b0 + b1 * x1 + b2 * x2))) AS mae, "
+            f"avg(pow(y - (b0 + b1 * x1 + b2 * x2), 2)) AS mse "
+            f"FROM ({samples}) s, ({coef}) c WHERE NOT is_train GROUP BY b0, b1, b2, n")
+
+
+SALARY_REGRESSION_IMPUTED_SQL = _keyed_regression_sql(_samples_sql(
+    "coalesce(Age, m.a)", "coalesce(Experience, m.x)",
+    "employees, (SELECT trunc(avg(Age))::INT AS a, trunc(avg(Experience))::INT AS x "
+    "FROM employees) m", "Salary IS NOT NULL"))
+
+LINREG_FIT_ITERATIVE_SQL = (f"SELECT b0, b1, b2, n AS n_rows "
+                            f"FROM ({_coef_sql(_moments_sql(_samples_sql()))})")
+
+_DEPT_ROWS_SQL = ("SELECT Dept, Age AS x1, Experience AS x2, Salary AS y FROM employees "
+                  "WHERE Age IS NOT NULL AND Experience IS NOT NULL AND Salary IS NOT NULL "
+                  "AND Dept IS NOT NULL")
+SALARY_REGRESSION_BY_DEPT_SQL = f"""
+WITH r AS ({_DEPT_ROWS_SQL}),
+c AS ({_coef_sql(_moments_sql("SELECT * FROM r", "Dept"))}
+      WHERE n >= 3 AND s11 > 0 AND s22 > 0 AND 1 - abs(s12) / sqrt(s11 * s22) > 1e-10)
+SELECT c.Dept, c.n AS n_rows, b0, b1, b2, avg(pow(y - (b0 + b1 * x1 + b2 * x2), 2)) AS mse
+FROM r JOIN c USING (Dept) GROUP BY c.Dept, c.n, b0, b1, b2
+"""
+
+_FOLD_ROWS_SQL = ("SELECT Age AS x1, Experience AS x2, Salary AS y, "
+                  "(('0x' || substr(md5('42:' || emp_id::VARCHAR), 1, 8))::BIGINT % 5)::INT AS fold "
+                  "FROM employees WHERE Age IS NOT NULL AND Experience IS NOT NULL "
+                  "AND Salary IS NOT NULL")
+SALARY_REGRESSION_CV_SQL = f"""
+WITH r AS ({_FOLD_ROWS_SQL}),
+t AS (SELECT k.range::INT AS model_fold, r.* FROM r, range(0, 5) k WHERE r.fold <> k.range),
+c AS ({_coef_sql(_moments_sql("SELECT * FROM t", "model_fold"))})
+SELECT r.fold, c.n AS n_train, count(*) AS n_test, avg(abs(y - (b0 + b1 * x1 + b2 * x2))) AS mae,
+       avg(pow(y - (b0 + b1 * x1 + b2 * x2), 2)) AS mse
+FROM r JOIN c ON r.fold = c.model_fold GROUP BY r.fold, c.n
+"""

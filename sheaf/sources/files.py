@@ -82,13 +82,17 @@ def read_numbered_lines(spark: SparkSession, uri: str, root: str | None = None,
     )
 
 
+# Timestamps in JSON keep microseconds and the UTC offset, so they read back exactly.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_json(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
     """Read JSON Lines written by :func:`write_json` with a fixed schema.
 
     A fixed schema keeps field order and types; inference would sort fields by name and
     widen integers to bigint.
     """
-    return spark.read.schema(schema).json(uri)
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(uri)
 
 
 def write_json(df: DataFrame, uri: str, overwrite: bool = False,
@@ -101,7 +105,8 @@ def write_json(df: DataFrame, uri: str, overwrite: bool = False,
     them is refused, because overwrite clears the folder before the rows are read.
     """
     guard_output(uri, inputs)
-    df.write.mode("overwrite" if overwrite else "errorifexists").json(uri)
+    (df.write.mode("overwrite" if overwrite else "errorifexists")
+       .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(uri))
 
 
 def write_text(df: DataFrame, uri: str, overwrite: bool = False,

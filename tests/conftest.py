@@ -63,6 +63,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
