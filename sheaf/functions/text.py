@@ -29,29 +29,47 @@ def _hex_escape(ch: Column) -> Column:
              .otherwise(F.concat(F.lit("\\U"), F.lpad(digits, 8, "0"))))
 
 
-def python_str_literal(text: Column | str) -> Column:
-    """The text as Python's ``repr`` of a ``str`` writes it.
+def python_quote(text: Column | str) -> Column:
+    """The quote Python's ``repr`` picks: ``"`` when the text holds an apostrophe and no
+    double quote, else ``'``."""
+    text = F.col(text) if isinstance(text, str) else text
+    double = (F.instr(text, "'") > 0) & (F.instr(text, '"') == 0)
+    return F.when(double, F.lit('"')).otherwise(F.lit("'"))
 
-    Single quotes, or double quotes when the text holds an apostrophe and no double
-    quote. Backslashes and the chosen quote are escaped; tab, CR and LF become ``\\t``,
-    ``\\r`` and ``\\n``; other non-printable characters become ``\\x``, ``\\u`` or ``\\U``
-    hex escapes. Only words holding such characters take the per-character path.
-    """
+
+def python_common_escapes(text: Column | str, quote: Column) -> Column:
+    """Backslash, the chosen quote, tab, LF and CR escaped the way ``repr`` does."""
     text = F.col(text) if isinstance(text, str) else text
-    double = F.instr(text, "'") > 0
-    double = double & (F.instr(text, '"') == 0)
     body = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    body = F.when(double, body).otherwise(F.replace(body, F.lit("'"), F.lit("\\'")))
+    body = F.when(quote == "'", F.replace(body, F.lit("'"), F.lit("\\'"))).otherwise(body)
     body = F.replace(body, F.lit("\t"), F.lit("\\t"))
     body = F.replace(body, F.lit("\n"), F.lit("\\n"))
-    body = F.replace(body, F.lit("\r"), F.lit("\\r"))
+    return F.replace(body, F.lit("\r"), F.lit("\\r"))
+
+
+def python_hex_escapes(body: Column | str) -> Column:
+    """Remaining non-printable characters as ``\\x``, ``\\u`` or ``\\U`` hex escapes.
+
+    Only text holding such a character takes the per-character path.
+    """
+    body = F.col(body) if isinstance(body, str) else body
     escaped_chars = F.array_join(
         F.transform(F.split(body, ""),
                     lambda ch: F.when(ch.rlike(_NON_PRINTABLE), _hex_escape(ch)).otherwise(ch)),
         "")
-    body = F.when(body.rlike(_NON_PRINTABLE), escaped_chars).otherwise(body)
-    quote = F.when(double, F.lit('"')).otherwise(F.lit("'"))
-    return F.concat(quote, body, quote)
+    return F.when(body.rlike(_NON_PRINTABLE), escaped_chars).otherwise(body)
+
+
+def python_str_literal(text: Column | str) -> Column:
+    """The text as Python's ``repr`` of a ``str`` writes it, quotes included.
+
+    Single quotes, or double quotes when the text holds an apostrophe and no double
+    quote. Backslashes and the chosen quote are escaped; tab, CR and LF become ``\\t``,
+    ``\\r`` and ``\\n``; other non-printable characters become ``\\x``, ``\\u`` or
+    ``\\U`` hex escapes.
+    """
+    quote = python_quote(text)
+    return F.concat(quote, python_hex_escapes(python_common_escapes(text, quote)), quote)
 
 
 def python_pair_literal(word: Column | str, count: Column | str) -> Column:

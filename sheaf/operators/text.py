@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.functions.text import python_pair_literal, space_tokens
+from sheaf.functions.text import (python_common_escapes, python_hex_escapes, python_quote,
+                                  space_tokens)
 
 
 def tokenize(df: DataFrame, col: str = "value", keep: list[str] | tuple = ()) -> DataFrame:
@@ -92,5 +93,14 @@ def frequent_words(df: DataFrame, support: float, col: str = "value") -> DataFra
 
 
 def count_lines(counts: DataFrame) -> DataFrame:
-    """Word counts as text lines ``('word', n)``, the way Python prints the pair."""
-    return counts.select(python_pair_literal("word", "count").alias("value"))
+    """Word counts as text lines ``('word', n)``, the way Python prints the pair.
+
+    The common escapes run in one generated-code projection; only the rare words with
+    other non-printable characters take the per-character path in the next one.
+    """
+    quote = python_quote("word")
+    common = counts.select(quote.alias("_q"),
+                           python_common_escapes("word", quote).alias("_body"), "count")
+    return common.select(F.concat(F.lit("("), F.col("_q"), python_hex_escapes("_body"),
+                                  F.col("_q"), F.lit(", "), F.col("count").cast("string"),
+                                  F.lit(")")).alias("value"))

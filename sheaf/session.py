@@ -17,7 +17,9 @@ def build_session(master: str | None = None, app_name: str = "sheaf",
 
     Adaptive execution re-plans joins and shuffles at run time (broadcast conversion,
     partition coalescing, skew splitting); the session time zone is UTC so timestamps
-    print and bucket the same everywhere; the web UI stays off for batch runs.
+    print and bucket the same everywhere; streaming state lives in RocksDB off the JVM
+    heap, so large word or window state does not pressure executors; the web UI stays
+    off for batch runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "sheaf",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

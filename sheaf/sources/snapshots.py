@@ -18,19 +18,26 @@ _LOG_SCHEMA = "version long, batch string"
 
 
 class SnapshotTable:
-    """A table at ``uri`` whose states are numbered snapshots (single writer)."""
+    """A table at ``uri`` whose states are numbered snapshots.
+
+    One writer at a time: a handle reads the log once and then tracks its own commits.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri.rstrip("/")
+        self._entries: list[tuple[int, str]] | None = None
 
     def _log(self) -> list[tuple[int, str]]:
-        try:
-            rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(f"{self.uri}/_log").collect())
-        except AnalysisException:
-            return []
-        return sorted((int(r.version), r.batch) for r in rows)
+        """The commit log, read once per handle; this handle's commits are appended."""
+        if self._entries is None:
+            try:
+                rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
+                        .json(f"{self.uri}/_log").collect())
+            except AnalysisException:
+                rows = []
+            self._entries = sorted((int(r.version), r.batch) for r in rows)
+        return self._entries
 
     def version(self) -> int | None:
         """The latest committed version, or None for a table never written."""
@@ -62,4 +69,5 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(self._path(version))
         (self.spark.createDataFrame([(version, str(batch))], _LOG_SCHEMA)
              .coalesce(1).write.mode("overwrite").json(f"{self.uri}/_log/{version:010d}"))
+        self._entries = [*log, (version, str(batch))]
         return version
