@@ -165,3 +165,19 @@ SELECT v.path, v.line_no, v.Name, v.Age, v.Dept, d.Manager,
        {{'Salary': v.Salary, 'RevSalary': v.Salary * 1.1::DOUBLE}} AS Financials
 FROM ({VALID_STAFF_LINES_SQL}) v JOIN departments d ON v.Dept = d.Dept
 """
+# DuckDB: lines after the header that are neither empty nor valid.
+QUARANTINED_LINES_SQL = f"""
+SELECT l.path, l.line_no, l.line FROM staff_csv_lines l
+ANTI JOIN ({VALID_STAFF_LINES_SQL}) v ON l.path = v.path AND l.line_no = v.line_no
+WHERE l.line_no > 1 AND l.line <> ''
+"""
+# DuckDB: per file, valid, quarantined and empty lines after the header.
+LINE_COUNTS_SQL = f"""
+WITH v AS (SELECT path, line_no FROM ({VALID_STAFF_LINES_SQL}))
+SELECT l.path,
+       count(v.line_no) AS n_valid,
+       count(*) FILTER (WHERE v.line_no IS NULL AND l.line <> '') AS n_quarantined,
+       count(*) FILTER (WHERE l.line = '') AS n_empty
+FROM staff_csv_lines l LEFT JOIN v ON l.path = v.path AND l.line_no = v.line_no
+WHERE l.line_no > 1 GROUP BY l.path
+"""
