@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sheaf.operators.joins import bounded_broadcast
+from sheaf.session import materialize
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -55,14 +56,15 @@ def value_summary(df: DataFrame, keys: list[str], col: str) -> DataFrame:
 def rows_at_group_max(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Rows whose ``col`` equals the largest value of ``col`` in their group; ties all stay.
 
-    The maxima are aggregated first (skew-safe), then joined back on the group key and
-    the value; NULL keys match each other, so the NULL group keeps its top rows too.
+    The maxima are aggregated first (skew-safe), stored once, and joined back on the
+    group key and the value (broadcast when small); NULL keys match each other, so the
+    NULL group keeps its top rows too.
     """
     renamed = {k: f"_top_{k}" for k in keys}
     best = (df.groupBy(*keys).agg(F.max(col).alias("_top_value"))
               .where(F.col("_top_value").isNotNull())
               .select(*[F.col(k).alias(v) for k, v in renamed.items()], "_top_value"))
-    best = bounded_broadcast(best)
+    best = bounded_broadcast(materialize(best))
     cond = F.col(col) == F.col("_top_value")
     for k, v in renamed.items():
         cond = cond & F.col(k).eqNullSafe(F.col(v))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from sheaf.functions.keys import hash_bucket
 from sheaf.operators.joins import bounded_broadcast
+from sheaf.session import materialize
 
 FEATURES = "features"
 
@@ -159,15 +160,16 @@ def ols_by_group(df: DataFrame, keys: Sequence[str], features: Sequence[str], la
 
     Output: the keys, ``n_rows`` and ``b0 .. bk``, for groups with at least ``min_rows``
     rows (default: one more than the number of parameters) whose design has full rank.
-    Means and co-moments are aggregated with Spark's numerically stable merges.
+    Means and co-moments are aggregated with Spark's numerically stable merges. Fitting
+    is an action: the small model table is computed once and stored.
     """
     k = len(features)
     min_rows = k + 1 if min_rows is None else min_rows
     stats = df.groupBy(*keys).agg(F.array(*_moment_columns(features, label)).alias("_m"))
     stats = stats.where(F.col("_m")[0] >= min_rows)
     solved = stats.withColumn("_fit", _solver(k)("_m")).where(F.col("_fit.ok"))
-    return solved.select(*keys, F.col("_m")[0].cast("bigint").alias("n_rows"),
-                         *[F.col("_fit.coef")[i].alias(f"b{i}") for i in range(k + 1)])
+    return materialize(solved.select(*keys, F.col("_m")[0].cast("bigint").alias("n_rows"),
+                                     *[F.col("_fit.coef")[i].alias(f"b{i}") for i in range(k + 1)]))
 
 
 def score_by_group(df: DataFrame, models: DataFrame, keys: Sequence[str],

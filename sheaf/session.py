@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,6 +55,17 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the shared checkpoint folder.
+
+    Used for small derived results (group maxima, fitted models) that a job both
+    inspects and joins, so the pass over the large input behind them runs once. The
+    stored copy is reliable: losing an executor does not lose it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the working folder, unique to this call."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheaf.operators.joins import bounded_broadcast
+from sheaf.session import materialize
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | str | None = None,
@@ -68,7 +69,7 @@ def read_numbered_lines(spark: SparkSession, uri: str, root: str | None = None,
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(bounded_broadcast(splits), ["_file", "_block"])
+    numbered = lines.join(bounded_broadcast(materialize(splits)), ["_file", "_block"])
     path = F.col("_file")
     if root is not None:
         marker = _path_part(root).rstrip("/") + "/"
