@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted field with "" as an escaped quote, or unquoted text.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# One field: a quoted field with "" as an escaped quote, or unquoted text. The
+# quantifiers are possessive, so a long or unbalanced field never backtracks.
+FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # A whole line made of well-formed fields; anything else (e.g. an unbalanced quote) fails.
 WELL_FORMED_LINE = rf'^(?:{FIELD})(?:,(?:{FIELD}))*$'
 # Each field with the comma before it; group 1 is the raw field text.

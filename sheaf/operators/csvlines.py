@@ -25,11 +25,15 @@ def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     exactly as many fields as the schema, and every integer field is empty or an
     optional minus and digits within the 32-bit range. Empty and quoted-empty fields are
     NULL; text is kept exactly. An empty line is skipped; a line of spaces, a repeated
-    header or anything else that fails is quarantined.
+    header or anything else that fails is quarantined. The field array is built once per
+    line in its own projection and then only referenced.
     """
-    line = F.col("line")
-    values = cf.field_values(line)
-    checks = cf.well_formed(line) & (F.size(values) == len(schema.fields))
+    body = lines.where(F.col("line_no") > 1).select(
+        "path", "line_no", "line",
+        cf.field_values(F.col("line")).alias("_values"),
+        cf.well_formed(F.col("line")).alias("_well_formed"))
+    values = F.col("_values")
+    checks = F.col("_well_formed") & (F.size(values) == len(schema.fields))
     typed = []
     for i, field in enumerate(schema.fields):
         value = values[i]
@@ -40,11 +44,11 @@ def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
             typed.append((field.name, value))
         else:
             raise ValueError(f"unsupported declared type {field.dataType} for {field.name}")
-    status = (F.when(line == "", F.lit(EMPTY))
+    status = (F.when(F.col("line") == "", F.lit(EMPTY))
                .when(checks, F.lit(VALID))
                .otherwise(F.lit(QUARANTINED)))
-    body = lines.where(F.col("line_no") > 1).withColumn("status", status)
-    return body.select(
+    judged = body.withColumn("status", status)
+    return judged.select(
         "path", "line_no", "line", "status",
         *[F.when(F.col("status") == VALID, expr).alias(name) for name, expr in typed])
 

@@ -56,14 +56,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and store it in the shared checkpoint folder.
+    """Compute ``df`` once, store it as Parquet in the shared checkpoint folder and
+    return the stored table.
 
-    Used for small derived results (group maxima, fitted models) that a job both
-    inspects and joins, so the pass over the large input behind them runs once. The
-    stored copy is reliable: losing an executor does not lose it.
+    Used for small derived results (group maxima, fitted models, file-split sizes) that
+    a job both inspects and joins, so the pass over the large input behind them runs
+    once. One write job, no recomputation, and the stored copy survives executor loss.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
