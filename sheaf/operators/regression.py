@@ -63,6 +63,15 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int) -> list[Dat
     return df.randomSplit(list(weights), seed)
 
 
+def split(df: DataFrame, weights: Sequence[float], seed: int,
+          key: str | None = None) -> list[DataFrame]:
+    """Split rows in proportion to ``weights``: by a hash of ``key`` when given (stable,
+    entity-preserving), else at random with ``seed``."""
+    if key is None:
+        return random_split(df, weights, seed)
+    return keyed_split(df, key, weights, seed)
+
+
 def fit_linear(df: DataFrame, features: str, label: str, solver: str = "normal",
                max_iter: int = 100, tol: float = 1e-6) -> LinearRegressionModel:
     """Ordinary least squares with an intercept and no regularisation.

@@ -44,15 +44,32 @@ JOIN (SELECT emp_id, max(batch_ts) AS t FROM employees
 def upsert_monthly_batches(spark: SparkSession, tables_dir: str,
                            table_uri: str | None = None) -> DataFrame:
     """Merge the change feed into a persisted current-state table one monthly batch at
-    a time (by extraction month), then return the table.
+    a time (by UTC extraction month), then return the table.
 
-    Each batch is committed under its month, so rerunning the job after a stop skips
-    the months already merged and leaves the table unchanged.
+    Each month is read with a ``batch_ts`` range that the Parquet scan prunes on, and is
+    committed under its month, so rerunning the job after a stop skips the months
+    already merged and leaves the table unchanged.
     """
     feed = read_table(spark, tables_dir, "employees")
-    month = F.date_format("batch_ts", "yyyy-MM")
-    months = [r[0] for r in feed.select(month.alias("m")).distinct().orderBy("m").collect()]
+    bounds = feed.agg(F.min("batch_ts").alias("lo"), F.max("batch_ts").alias("hi")).first()
     table = SnapshotTable(spark, table_uri or fresh_path(spark, "current-staff"))
-    for m in months:
-        merge_latest(table, feed.where(month == m), f"month-{m}", "emp_id", "batch_ts")
+    if bounds.lo is None:
+        return feed.limit(0)
+    for start, end in _months(bounds.lo, bounds.hi):
+        batch = feed.where((F.col("batch_ts") >= F.lit(start)) & (F.col("batch_ts") < F.lit(end)))
+        merge_latest(table, batch, f"month-{start:%Y-%m}", "emp_id", "batch_ts")
     return table.read()
+
+
+def _months(lo: dt.datetime, hi: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
+    """UTC calendar months covering ``lo`` .. ``hi`` as ``[start, end)`` pairs."""
+    lo = lo.astimezone(dt.timezone.utc) if lo.tzinfo else lo.replace(tzinfo=dt.timezone.utc)
+    hi = hi.astimezone(dt.timezone.utc) if hi.tzinfo else hi.replace(tzinfo=dt.timezone.utc)
+    start = dt.datetime(lo.year, lo.month, 1, tzinfo=dt.timezone.utc)
+    out = []
+    while start <= hi:
+        end = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1,
+                          tzinfo=dt.timezone.utc)
+        out.append((start, end))
+        start = end
+    return out

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.keys import hash_bucket
 from sheaf.operators import missing, regression
 from sheaf.session import fresh_path
+from sheaf.sources.files import read_csv
 from sheaf.sources.tables import read_table
 
 # Model inputs: the features in order, then the label.
@@ -25,9 +26,6 @@ TRAIN_SHARE = 0.6
 # Number of cross-validation folds.
 FOLDS = 5
 
-METRICS_SCHEMA = ("b0 double, b1 double, b2 double, n_train bigint, n_test bigint, "
-                  "mae double, mse double")
-
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff rows with Age, Experience and Salary all present (repeats kept)."""
@@ -41,26 +39,31 @@ def with_split(df: DataFrame) -> DataFrame:
 
 
 def fit_and_score(spark: SparkSession, train: DataFrame, test: DataFrame,
-                  predictions_uri: str | None) -> DataFrame:
-    """Fit on ``train``, score ``test``, optionally save test predictions; one metrics row."""
-    features = regression.assemble_features
+                  predictions_uri: str | None, features: list[str] | None = None,
+                  label: str = LABEL) -> DataFrame:
+    """Fit on ``train``, score ``test``, optionally save test predictions; one metrics row
+    (b0, b1, ..., n_train, n_test, mae, mse)."""
+    features = list(features or FEATURE_COLS)
+    assemble = regression.assemble_features
     n_train = train.count()
-    if n_train == 0:
-        raise ValueError("the training set is empty")
-    model = regression.fit_linear(features(train, FEATURE_COLS), regression.FEATURES, LABEL)
-    scored = regression.predict(model, features(test, FEATURE_COLS)).select(
-        "emp_id", LABEL, "prediction")
+    if n_train <= len(features):
+        raise ValueError(f"{n_train} training rows cannot fit {len(features) + 1} parameters")
+    model = regression.fit_linear(assemble(train, features), regression.FEATURES, label)
+    keep = [c for c in ("emp_id",) if c in test.columns]
+    scored = regression.predict(model, assemble(test, features)).select(
+        *keep, label, "prediction")
     if predictions_uri is not None:
         scored.write.mode("errorifexists").parquet(predictions_uri)
         scored = spark.read.parquet(predictions_uri)
-    err = F.col(LABEL) - F.col("prediction")
+    err = F.col(label) - F.col("prediction")
     stats = scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(err)).alias("mae"),
                        F.avg(err * err).alias("mse")).first()
     if stats.n_test == 0:
         raise ValueError("the test set is empty")
     b = regression.model_row(model)
-    return spark.createDataFrame([(b[0], b[1], b[2], n_train, stats.n_test, stats.mae, stats.mse)],
-                                 METRICS_SCHEMA)
+    coef = ", ".join(f"b{i} double" for i in range(len(b)))
+    return spark.createDataFrame([(*b, n_train, stats.n_test, stats.mae, stats.mse)],
+                                 f"{coef}, n_train bigint, n_test bigint, mae double, mse double")
 
 
 def salary_regression(spark: SparkSession, tables_dir: str,
@@ -75,6 +78,22 @@ def salary_regression(spark: SparkSession, tables_dir: str,
                          predictions_uri or fresh_path(spark, "salary-predictions"))
 
 
+def regress(spark: SparkSession, uri: str, features: list[str] | None = None,
+            label: str = LABEL, weights: tuple[float, float] = (0.6, 0.4), seed: int = SPLIT_SEED,
+            key: str | None = "emp_id", predictions_uri: str | None = None) -> DataFrame:
+    """CSV file(s) to a fitted model and its hold-out errors, in one call.
+
+    Reads ``uri`` with a header and inferred types, drops rows missing a feature or the
+    label, splits by ``key`` (or at random with ``seed`` when ``key`` is None), fits
+    least squares, saves the test predictions and returns one metrics row.
+    """
+    features = list(features or FEATURE_COLS)
+    rows = read_csv(spark, uri).dropna(subset=[*features, label])
+    train, test = regression.split(rows, weights, seed, key)
+    return fit_and_score(spark, train, test,
+                         predictions_uri or fresh_path(spark, "predictions"), features, label)
+
+
 def salary_regression_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed-split regression with missing Age and Experience filled by truncated
     whole-table means (rows without Salary left out)."""

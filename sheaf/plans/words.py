@@ -170,6 +170,11 @@ class WordCountResult:
         self.out_uri = out_uri
 
 
+def write_counts(counts: DataFrame, uri: str, inputs: tuple[str, ...] = ()) -> None:
+    """Save ``(word, count)`` rows as ``('word', n)`` text lines into a new folder."""
+    write_text(text.count_lines(counts), uri, inputs=inputs)
+
+
 def count_words_in_files(spark: SparkSession, in_uri: str, out_uri: str) -> WordCountResult:
     """Count every token across text files, save ``('word', n)`` lines, report the size.
 
@@ -177,5 +182,5 @@ def count_words_in_files(spark: SparkSession, in_uri: str, out_uri: str) -> Word
     reuse one aggregation. The output folder must not exist yet.
     """
     counts = text.word_count(read_lines(spark, in_uri), "value").persist()
-    write_text(text.count_lines(counts), out_uri, inputs=[in_uri])
+    write_counts(counts, out_uri, inputs=(in_uri,))
     return WordCountResult(counts, counts.count(), out_uri)
