@@ -72,10 +72,15 @@ def read_numbered_lines(spark: SparkSession, uri: str, root: str | None = None,
     numbered = lines.join(bounded_broadcast(materialize(splits)), ["_file", "_block"])
     path = F.col("_file")
     if root is not None:
+        # The file path is a percent-encoded URI where '+' is literal, so '+' is
+        # protected before decoding; the root is then cut off the decoded path.
+        numbered = numbered.withColumn(
+            "_decoded", F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B"))))
         marker = _path_part(root).rstrip("/") + "/"
-        at = F.locate(marker, path)
-        path = F.when(at > 0, F.expr(f"substr(_file, locate('{_sql_str(marker)}', _file) "
-                                     f"+ {len(marker)})")).otherwise(path)
+        path = (F.when(F.locate(marker, F.col("_decoded")) > 0,
+                       F.expr(f"substr(_decoded, locate('{_sql_str(marker)}', _decoded) "
+                              f"+ {len(marker)})"))
+                 .otherwise(F.col("_file")))
     return numbered.select(
         path.alias("path"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),

@@ -118,3 +118,13 @@ def test_numbered_lines_survive_file_splits(spark):
         by_path.setdefault(r.path, {})[r.line_no] = r.line
     assert by_path["d/e/big.csv"] == {i + 1: v for i, v in enumerate(big)}
     assert by_path["d/small.csv"] == {1: "h", 2: "v1", 3: "", 4: "v3"}
+
+
+def test_numbered_lines_paths_with_odd_characters(spark):
+    root = tempfile.mkdtemp(prefix="odd path+%-")
+    os.makedirs(os.path.join(root, "a b+c"))
+    with open(os.path.join(root, "a b+c", "f 1+%2.csv"), "w") as fh:
+        fh.write("h\nv")
+    got = sorted((r.path, r.line_no, r.line)
+                 for r in files.read_numbered_lines(spark, root, root=root).collect())
+    assert got == [("a b+c/f 1+%2.csv", 1, "h"), ("a b+c/f 1+%2.csv", 2, "v")]
