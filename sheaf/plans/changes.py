@@ -73,3 +73,17 @@ def _months(lo: dt.datetime, hi: dt.datetime) -> list[tuple[dt.datetime, dt.date
         out.append((start, end))
         start = end
     return out
+
+
+def current_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees per Dept in the current staff table (each employee's latest version;
+    NULL Dept its own group), with their current salary total."""
+    current = current_staff(spark, tables_dir)
+    return current.groupBy("Dept").agg(F.count(F.lit(1)).alias("n_employees"),
+                                       F.sum("Salary").alias("sum_Salary"))
+
+
+CURRENT_HEADCOUNT_SQL = f"""
+SELECT Dept, count(*) AS n_employees, sum(Salary)::BIGINT AS sum_Salary
+FROM ({CURRENT_STAFF_SQL}) GROUP BY Dept
+"""

@@ -20,6 +20,11 @@ def test_current_and_as_of_match_sql(spark, small_dir, odd_dir):
         assert_same(changes.staff_as_of(spark, tables), duck(tables), changes.STAFF_AS_OF_SQL)
 
 
+def test_current_headcount_matches_sql(spark, odd_dir):
+    assert_same(changes.current_headcount(spark, odd_dir), duck(odd_dir),
+                changes.CURRENT_HEADCOUNT_SQL)
+
+
 def test_monthly_upserts_match_sql(spark, odd_dir):
     assert_same(changes.upsert_monthly_batches(spark, odd_dir), duck(odd_dir),
                 changes.CURRENT_STAFF_SQL)
