@@ -19,7 +19,7 @@ from sheaf.sources.tables import read_table
 STAFF_VALUES = ["Name", "Age", "Experience", "Salary", "Dept"]
 # Numeric staff values.
 STAFF_NUMBERS = ["Age", "Experience", "Salary"]
-# The salary threshold the reference filters use.
+# Salary threshold of the low-salary filters.
 SALARY_LIMIT = 35000
 
 
