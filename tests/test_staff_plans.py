@@ -42,3 +42,18 @@ CASES = [
 def test_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     tables = small_dir if which == "small" else odd_dir
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_describe_matches_sql_numerically(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    got = {r[0]: tuple(r)[1:] for r in staff.describe_staff(spark, tables).collect()}
+    want = {r[0]: r[1:] for r in duck(tables).execute(staff.DESCRIBE_SQL).fetchall()}
+    assert got.keys() == want.keys() == {"count", "mean", "stddev", "min", "max"}
+    for stat in ("count", "min", "max"):
+        assert got[stat] == want[stat], stat
+    for stat in ("mean", "stddev"):
+        for g, w in zip(got[stat], want[stat]):
+            assert (g is None) == (w is None)
+            if g is not None:
+                assert float(g) == pytest.approx(float(w), rel=1e-9)
