@@ -28,6 +28,35 @@ def group_sum(df: DataFrame, keys: list[str], cols: list[str] | None = None) ->
     return df.groupBy(*keys).agg(*[F.sum(c).alias(f"sum_{c}") for c in cols])
 
 
+def group_sum_imputed(df: DataFrame, keys: list[str], cols: list[str],
+                      prefix: str = "Imputed") -> DataFrame:
+    """Group sums as if every NULL in ``cols`` were first filled with its column's
+    whole-table mean truncated toward zero, as ``sum_<prefix><col>``.
+
+    One pass over the rows: each group keeps its sum, present count and row count; the
+    table means come from those group partials (a scalar subquery over the same
+    aggregate), and a group's imputed sum is ``sum + mean * missing``, exact in integers.
+    A column with no values at all is an error.
+    """
+    parts = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in cols],
+        *[F.count(c).alias(f"_n_{c}") for c in cols])
+    # One scalar subquery over every partial column, so it matches the main aggregate
+    # and reuses its shuffle instead of scanning the rows again.
+    means = parts.agg(F.struct(
+        F.sum("_rows").alias("_rows"),
+        *[(F.sum(f"_sum_{c}") / F.sum(f"_n_{c}")).alias(c) for c in cols])).scalar()
+    out = []
+    for c in cols:
+        mean = F.when(means[c].isNull(), F.raise_error(F.lit(f"column {c} has no values"))) \
+                .otherwise(means[c].cast("long"))
+        filled = (F.coalesce(F.col(f"_sum_{c}"), F.lit(0))
+                  + mean * (F.col("_rows") - F.col(f"_n_{c}")))
+        out.append(filled.cast("bigint").alias(f"sum_{prefix}{c}"))
+    return parts.select(*keys, *out)
+
+
 def group_max(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Largest non-NULL value of ``col`` per group as ``max_<col>``."""
     return df.groupBy(*keys).agg(F.max(col).alias(f"max_{col}"))

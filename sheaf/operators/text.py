@@ -70,24 +70,34 @@ def word_spread(df: DataFrame, group: str, col: str = "value") -> DataFrame:
 
 
 def text_profile(df: DataFrame, group: str, col: str = "value") -> DataFrame:
-    """Per group: ``n_lines``, ``n_empty_lines``, ``n_tokens`` and ``n_words`` (distinct)."""
-    lines = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.when(F.col(col) == "", 1).otherwise(0)).cast("bigint").alias("n_empty_lines"),
-        F.sum(F.size(space_tokens(col))).cast("bigint").alias("n_tokens"))
-    words = (tokenize(df, col, keep=[group]).distinct()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("n_words")))
-    return lines.join(words, group, "inner")
+    """Per group: ``n_lines``, ``n_empty_lines``, ``n_tokens`` and ``n_words`` (distinct).
+
+    One scan: every line has at least one token, so its first token stands for the line;
+    tokens are counted per (group, word) and then per group, both combined map-side.
+    """
+    tokens = df.select(group, (F.col(col) == "").alias("_empty"),
+                       F.posexplode(space_tokens(col)).alias("_pos", "word"))
+    first = F.col("_pos") == 0
+    per_word = tokens.groupBy(group, "word").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(first, 1).otherwise(0)).alias("_lines"),
+        F.sum(F.when(first & F.col("_empty"), 1).otherwise(0)).alias("_empty_lines"))
+    return per_word.groupBy(group).agg(
+        F.sum("_lines").cast("bigint").alias("n_lines"),
+        F.sum("_empty_lines").cast("bigint").alias("n_empty_lines"),
+        F.sum("_n").cast("bigint").alias("n_tokens"),
+        F.count(F.lit(1)).alias("n_words"))
 
 
 def frequent_words(df: DataFrame, support: float, col: str = "value") -> DataFrame:
     """Words making up at least ``support`` of all tokens, with ``count_estimate``.
 
     Counts are exact (error 0), so every word at or above the support is reported and
-    none below it. The token total is a scalar subquery evaluated once.
+    none below it. The token total is a scalar subquery over the same counts, so the
+    corpus is scanned and shuffled once.
     """
     counts = word_count(df, col)
-    total = df.select(F.sum(F.size(space_tokens(col)))).scalar()
+    total = counts.agg(F.sum("count")).scalar()
     return (counts.where(F.col("count") >= F.lit(support) * total)
                   .select("word", F.col("count").alias("count_estimate")))
 

@@ -260,9 +260,9 @@ FROM employees GROUP BY Dept
 
 
 def dept_sums_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per Dept: sums of Age, Experience and Salary after filling gaps with whole-table means."""
-    imputed = missing.impute_mean(employees(spark, tables_dir), STAFF_NUMBERS)
-    return agg.group_sum(imputed, ["Dept"], [f"Imputed{c}" for c in STAFF_NUMBERS])
+    """Per Dept: sums of Age, Experience and Salary after filling gaps with whole-table
+    means truncated toward zero."""
+    return agg.group_sum_imputed(employees(spark, tables_dir), ["Dept"], STAFF_NUMBERS)
 
 
 DEPT_SUM_IMPUTED_SQL = """

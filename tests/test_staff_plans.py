@@ -57,3 +57,13 @@ def test_describe_matches_sql_numerically(spark, small_dir, odd_dir, which):
             assert (g is None) == (w is None)
             if g is not None:
                 assert float(g) == pytest.approx(float(w), rel=1e-9)
+
+
+def test_imputed_group_sums_on_built_rows(spark):
+    from sheaf.operators.aggregates import group_sum_imputed
+    df = spark.createDataFrame([("a", 1, None), ("a", None, None), ("b", -4, None), (None, 2, None)],
+                               "g string, x int, y int")
+    got = {r.g: r.sum_Imputedx for r in group_sum_imputed(df, ["g"], ["x"]).collect()}
+    assert got == {"a": 1 + 0, "b": -4, None: 2}  # mean -1/3 truncates to 0
+    with pytest.raises(Exception):
+        group_sum_imputed(df, ["g"], ["y"]).collect()
