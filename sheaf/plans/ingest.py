@@ -92,21 +92,27 @@ class IngestResult:
 def load_staff_lines(spark: SparkSession, lines: DataFrame, out_uri: str) -> IngestResult:
     """Validate ``(path, line_no, line)`` rows against the declared staff schema.
 
-    Every line is judged once and written once, partitioned by status, to
-    ``<out_uri>/lines``; the valid rows, the quarantine (path, line number and raw text)
-    and the per-file counts are read from that table.
+    Every raw line is judged once and stored once, partitioned by status, in
+    ``<out_uri>/lines``. From that table the job writes ``<out_uri>/valid`` (path,
+    line_no and the typed staff values), ``<out_uri>/quarantine`` (path, line number and
+    raw text of every rejected line) and ``<out_uri>/report`` (valid, quarantined and
+    empty lines per file), and returns the three tables.
     """
     classified = csvlines.classify_lines(lines, STAFF_CSV_SCHEMA)
-    table = f"{out_uri}/lines"
-    classified.write.mode("errorifexists").partitionBy("status").parquet(table)
-    stored = spark.read.parquet(table)
-    valid = stored.where(F.col("status") == csvlines.VALID).select("path", "line_no", *STAFF_FIELDS)
-    quarantine = stored.where(F.col("status") == csvlines.QUARANTINED).select(
-        "path", "line_no", "line")
-    report = stored.groupBy("path").agg(
-        *[F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("bigint").alias(f"n_{s}")
-          for s in (csvlines.VALID, csvlines.QUARANTINED, csvlines.EMPTY)])
-    return IngestResult(valid, quarantine, report, out_uri)
+    classified.write.mode("errorifexists").partitionBy("status").parquet(f"{out_uri}/lines")
+    stored = spark.read.parquet(f"{out_uri}/lines")
+    outputs = {
+        "valid": stored.where(F.col("status") == csvlines.VALID)
+                       .select("path", "line_no", *STAFF_FIELDS),
+        "quarantine": stored.where(F.col("status") == csvlines.QUARANTINED)
+                            .select("path", "line_no", "line"),
+        "report": stored.groupBy("path").agg(
+            *[F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("bigint").alias(f"n_{s}")
+              for s in (csvlines.VALID, csvlines.QUARANTINED, csvlines.EMPTY)]),
+    }
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(f"{out_uri}/{name}")
+    return IngestResult(*[spark.read.parquet(f"{out_uri}/{name}") for name in outputs], out_uri)
 
 
 def ingest_staff_csv(spark: SparkSession, landing_uri: str, out_uri: str) -> IngestResult:

@@ -92,13 +92,18 @@ def read_numbered_lines(spark: SparkSession, uri: str, root: str | None = None,
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_json(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
+def read_json(spark: SparkSession, uri: str, schema: StructType | str,
+              recursive: bool = False) -> DataFrame:
     """Read JSON Lines written by :func:`write_json` with a fixed schema.
 
     A fixed schema keeps field order and types; inference would sort fields by name and
-    widen integers to bigint.
+    widen integers to bigint. With ``recursive`` every ``*.json`` file below ``uri`` is
+    read, in any sub-folder.
     """
-    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(uri)
+    reader = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    return reader.json(uri)
 
 
 def write_json(df: DataFrame, uri: str, overwrite: bool = False,
