@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # A whole line made of well-formed fields; anything else (e.g. an unbalanced quote) fails.
 WELL_FORMED_LINE = rf'^(?:{FIELD})(?:,(?:{FIELD}))*$'
-# Each field with the comma before it; group 1 is the raw field text.
-_EACH_FIELD = rf'(?:^|,)({FIELD})'
+# Each field with the comma before it, on the line prefixed by a comma; group 1 is the
+# raw field text. Every match holds at least its comma, so no match is empty and no
+# character is skipped after one (an empty first field keeps the field after it).
+_EACH_FIELD = rf',({FIELD})'
 # A whole number: optional minus sign and digits, nothing else.
 WHOLE_NUMBER = r"^-?[0-9]+$"
 # A decimal or scientific number, surrounding spaces allowed.
@@ -33,7 +35,7 @@ def well_formed(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(_EACH_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_EACH_FIELD), 1)
 
 
 def unquote(raw: Column) -> Column:

@@ -38,7 +38,7 @@ _CELLS_SQL = r"""
 SELECT path, line_no, i::INT AS pos,
        nullif(CASE WHEN f[i] LIKE '"%"' AND len(f[i]) >= 2
                    THEN replace(f[i][2:-2], '""', '"') ELSE f[i] END, '') AS v
-FROM (SELECT path, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS f
+FROM (SELECT path, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS f
       FROM staff_csv_lines WHERE line <> '' OR line_no = 1),
      range(1, len(f) + 1) t(i)
 """
@@ -153,7 +153,7 @@ def validated_lines(spark: SparkSession, tables_dir: str, out_uri: str | None =
 # DuckDB: valid data lines with their typed values.
 VALID_STAFF_LINES_SQL = r"""
 WITH r AS (SELECT path, line_no, line,
-                  list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+                  list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
                                  lambda x: nullif(CASE WHEN x LIKE '"%"' AND len(x) >= 2
                                                   THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
            FROM staff_csv_lines WHERE line_no > 1 AND line <> '')

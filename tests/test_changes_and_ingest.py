@@ -82,6 +82,8 @@ LINES = [
     (13, '"Ha,1,1,1,HR'),
     (14, "Ib,1,1,4.5,HR"),
     (15, " Jo ,007,0,2147483647, HR "),
+    (16, ",60,20,101800,Ops"),
+    (17, ",,,,"),
 ]
 
 
@@ -90,13 +92,15 @@ def test_line_validation_rules(spark):
                                   "path string, line_no int, line string")
     rows = csvlines.classify_lines(lines, ingest.STAFF_CSV_SCHEMA).collect()
     status = {r.line_no: r.status for r in rows}
-    assert [n for n, s in sorted(status.items()) if s == "valid"] == [2, 4, 5, 15]
+    assert [n for n, s in sorted(status.items()) if s == "valid"] == [2, 4, 5, 15, 16, 17]
     assert status[3] == "empty"
     valid = {r.line_no: (r.Name, r.Age, r.Experience, r.Salary, r.Dept) for r in rows
              if r.status == "valid"}
     assert valid[4] == ("Lee, Jo", None, 2, -5, "IT")
     assert valid[5] == ('Bo "Jr"', None, None, None, None)
     assert valid[15] == (" Jo ", 7, 0, 2147483647, " HR ")
+    assert valid[16] == (None, 60, 20, 101800, "Ops")
+    assert valid[17] == (None, None, None, None, None)
 
 
 def test_validated_table_matches_sql(spark, small_dir, odd_dir):
