@@ -68,3 +68,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_grouped_models_match_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), duck(small_dir), sql, 6)
+
+
+def test_keyed_split_matches_md5_rule(spark, small_dir):
+    import hashlib
+    got = {r.emp_id: r.is_train for r in models.split_membership(spark, small_dir).collect()}
+    assert got
+    for emp_id, is_train in got.items():
+        bucket = int(hashlib.md5(f"42:{emp_id}".encode()).hexdigest()[:8], 16) % 100
+        assert is_train == (bucket < 60)
