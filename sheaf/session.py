@@ -47,12 +47,18 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Connect) session has no local context
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
     local = tempfile.mkdtemp(prefix="sheaf-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if context is None:
+        spark.conf.set(CHECKPOINT_CONF, local)
+        return local
+    context.setCheckpointDir(local)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
