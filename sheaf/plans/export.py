@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.plans.lookup import RECORD_SCHEMA, SALARY_LIMIT_EXPORT, enrich
+from sheaf.plans.staff import STAFF_SCHEMA
 from sheaf.session import fresh_path
 from sheaf.sources.files import read_csv, read_json, write_json
 from sheaf.sources.tables import read_table
@@ -52,3 +53,35 @@ HIGH_EARNERS_FLAT_SQL = """
 SELECT e.Name, e.Age, e.Dept, d.Manager, e.Salary, e.Salary * 1.1::DOUBLE AS RevSalary
 FROM employees e JOIN departments d ON e.Dept = d.Dept WHERE e.Salary > 35000
 """
+
+
+def staff_to_json(spark: SparkSession, tables_dir: str, out_uri: str | None = None) -> DataFrame:
+    """Write every staff row as JSON Lines into a new folder (failing if it exists) and
+    return the rows read back with the staff schema."""
+    out_uri = out_uri or fresh_path(spark, "staff-json")
+    write_json(read_table(spark, tables_dir, "employees"), out_uri)
+    return read_json(spark, out_uri, STAFF_SCHEMA)
+
+
+def staff_json_replaced(spark: SparkSession, tables_dir: str, out_uri: str | None = None
+                        ) -> DataFrame:
+    """Write every staff row as JSON, then replace that output with the rows earning
+    above 35000 (overwrite); return what the folder holds afterwards."""
+    out_uri = out_uri or fresh_path(spark, "staff-json")
+    staff = read_table(spark, tables_dir, "employees")
+    write_json(staff, out_uri)
+    write_json(staff.where(F.col("Salary") > SALARY_LIMIT_EXPORT), out_uri, overwrite=True)
+    return read_json(spark, out_uri, STAFF_SCHEMA)
+
+
+def staff_json_readback(spark: SparkSession, tables_dir: str, out_uri: str | None = None
+                        ) -> DataFrame:
+    """Write staff rows as JSON, then read back every ``*.json`` file below the folder
+    with the fixed staff schema."""
+    out_uri = out_uri or fresh_path(spark, "staff-json")
+    write_json(read_table(spark, tables_dir, "employees"), out_uri)
+    return read_json(spark, out_uri, STAFF_SCHEMA, recursive=True)
+
+
+STAFF_ROWS_SQL = "SELECT * FROM employees"
+HIGH_EARNER_ROWS_SQL = "SELECT * FROM employees WHERE Salary > 35000"

@@ -21,6 +21,9 @@ STAFF_VALUES = ["Name", "Age", "Experience", "Salary", "Dept"]
 STAFF_NUMBERS = ["Age", "Experience", "Salary"]
 # Salary threshold of the low-salary filters.
 SALARY_LIMIT = 35000
+# Schema of the staff table.
+STAFF_SCHEMA = ("emp_id bigint, Name string, Age int, Experience int, Salary int, "
+                "Dept string, batch_ts timestamp")
 
 
 def employees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,6 +159,29 @@ def merged_word_counts(spark: SparkSession, tables_dir: str, table_uri: str | No
     return table.read()
 
 
+def saved_count_lines(spark: SparkSession, tables_dir: str, out_uri: str | None = None
+                      ) -> DataFrame:
+    """Corpus word counts saved as ``('word', n)`` text lines in a new folder; returns
+    the saved lines."""
+    out_uri = out_uri or fresh_path(spark, "count-lines")
+    write_counts(text.word_count(corpus(spark, tables_dir), "value"), out_uri)
+    return read_lines(spark, out_uri)
+
+
+# DuckDB: the count lines, escaping the characters the corpus holds.
+COUNT_LINES_SQL = r"""
+WITH c AS (SELECT word, count(*) AS n FROM
+           (SELECT unnest(string_split(value, ' ')) AS word FROM corpus_lines) GROUP BY word),
+q AS (SELECT *, CASE WHEN contains(word, '''') AND NOT contains(word, '"') THEN '"' ELSE '''' END AS qc
+      FROM c),
+e AS (SELECT *, replace(word, '\', '\\') AS b FROM q),
+f AS (SELECT *, CASE WHEN qc = '''' THEN replace(b, '''', '\''') ELSE b END AS b2 FROM e)
+SELECT '(' || qc || replace(replace(replace(replace(b2, chr(9), '\t'), chr(10), '\n'), chr(13), '\r'),
+                            chr(160), '\xa0') || qc || ', ' || n::VARCHAR || ')' AS value
+FROM f
+"""
+
+
 # --- text files -------------------------------------------------------------------------
 
 class WordCountResult:

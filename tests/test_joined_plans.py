@@ -16,6 +16,10 @@ CASES = [
     (lambda s, d: export.flatten_records(lookup.enriched_staff(s, d)), lookup.ENRICHED_FLAT_SQL, 12),
     (lambda s, d: export.flatten_records(export.high_earners_to_json(s, d)),
      export.HIGH_EARNERS_FLAT_SQL, 12),
+    (export.staff_to_json, export.STAFF_ROWS_SQL, 9),
+    (export.staff_json_replaced, export.HIGH_EARNER_ROWS_SQL, 9),
+    (export.staff_json_readback, export.STAFF_ROWS_SQL, 9),
+    (words.saved_count_lines, words.COUNT_LINES_SQL, 9),
     (words.corpus_tokens, words.TOKENIZE_SQL, 9),
     (words.tokens_with_position, words.TOKENIZE_LINES_SQL, 9),
     (words.corpus_word_count, words.WORD_COUNT_SQL, 9),
