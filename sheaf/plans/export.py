@@ -49,6 +49,12 @@ def flatten_records(records: DataFrame) -> DataFrame:
                           F.col("Financials.RevSalary").alias("RevSalary"))
 
 
+HIGH_EARNER_RECORDS_SQL = """
+SELECT e.Name, e.Age, e.Dept, d.Manager,
+       {'Salary': e.Salary, 'RevSalary': e.Salary * 1.1::DOUBLE} AS Financials
+FROM employees e JOIN departments d ON e.Dept = d.Dept WHERE e.Salary > 35000
+"""
+
 HIGH_EARNERS_FLAT_SQL = """
 SELECT e.Name, e.Age, e.Dept, d.Manager, e.Salary, e.Salary * 1.1::DOUBLE AS RevSalary
 FROM employees e JOIN departments d ON e.Dept = d.Dept WHERE e.Salary > 35000
