@@ -133,3 +133,30 @@ def test_spark_inference_agrees_with_rules(spark):
     assert same_rows(by_rules, by_spark)
     assert sorted(by_rules) == [(1, "A", "int"), (2, "B", "bigint"), (3, "C", "double"),
                                 (4, "D", "string"), (5, "E", "string")]
+
+
+def test_ingest_files_end_to_end(spark):
+    import os
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(f"{root}/day1")
+    # Made-up landed files: one clean, one with a bad row, a blank line and a repeated header.
+    with open(f"{root}/day1/a.csv", "w") as fh:
+        fh.write("Name,Age,Experience,Salary,Dept\nAnn,30,5,100,HR\n,40,1,,IT\n")
+    with open(f"{root}/b.csv", "w") as fh:
+        fh.write("Name,Age,Experience,Salary,Dept\nBo,n/a,1,1,HR\n\nName,Age,Experience,Salary,Dept\n"
+                 '"Cy, Jr",22,0,5,HR\n')
+    out = tempfile.mkdtemp(prefix="ingest-") + "/out"
+    result = ingest.ingest_staff_csv(spark, root, out)
+    valid = sorted((r.path, r.line_no, r.Name, r.Age, r.Salary) for r in result.valid.collect())
+    assert valid == [("b.csv", 5, "Cy, Jr", 22, 5), ("day1/a.csv", 2, "Ann", 30, 100),
+                     ("day1/a.csv", 3, None, 40, None)]
+    bad = sorted((r.path, r.line_no, r.line) for r in result.quarantine.collect())
+    assert bad == [("b.csv", 2, "Bo,n/a,1,1,HR"), ("b.csv", 4, "Name,Age,Experience,Salary,Dept")]
+    report = {r.path: (r.n_valid, r.n_quarantined, r.n_empty) for r in result.report.collect()}
+    assert report == {"day1/a.csv": (2, 0, 0), "b.csv": (1, 2, 1)}
+    with pytest.raises(AnalysisException):
+        ingest.ingest_staff_csv(spark, root, out)
