@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.plans.lookup import RECORD_SCHEMA, SALARY_LIMIT_EXPORT, enrich
+from sheaf.plans.lookup import RAISE_FACTOR, RECORD_SCHEMA, SALARY_LIMIT_EXPORT, enrich
 from sheaf.plans.staff import STAFF_SCHEMA
 from sheaf.session import fresh_path
 from sheaf.sources.files import read_csv, read_json, write_json
@@ -18,16 +18,21 @@ from sheaf.sources.tables import read_table
 
 
 def enrich_csv_to_json(spark: SparkSession, staff_uri: str, dept_uri: str, out_uri: str,
-                       overwrite: bool = False) -> DataFrame:
+                       overwrite: bool = False, key: str = "Dept",
+                       factor: float = RAISE_FACTOR) -> DataFrame:
     """Read staff and department CSV (header, inferred types), enrich and write JSON.
 
-    The output folder must not exist unless ``overwrite`` is set, and may not hold
-    either input. Returns the written records read back with :data:`RECORD_SCHEMA`.
+    Records are matched on ``key`` and carry ``RevSalary = Salary * factor``. The output
+    folder must not exist unless ``overwrite`` is set, and may not hold either input.
+    Returns the written records read back with :data:`RECORD_SCHEMA` (for the default
+    key).
     """
     staff = read_csv(spark, staff_uri)
     dept = read_csv(spark, dept_uri)
-    write_json(enrich(staff, dept), out_uri, overwrite=overwrite, inputs=[staff_uri, dept_uri])
-    return read_json(spark, out_uri, RECORD_SCHEMA)
+    write_json(enrich(staff, dept, key=key, factor=factor), out_uri, overwrite=overwrite,
+               inputs=[staff_uri, dept_uri])
+    schema = RECORD_SCHEMA if key == "Dept" else RECORD_SCHEMA.replace("Dept string", f"`{key}` string")
+    return read_json(spark, out_uri, schema)
 
 
 def high_earners_to_json(spark: SparkSession, tables_dir: str, out_uri: str | None = None,

@@ -26,16 +26,18 @@ def departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "departments")
 
 
-def enrich(staff: DataFrame, dept: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
-    """Staff rows as nested records: Name, Age, Dept, Manager and
-    Financials{Salary, RevSalary = Salary * 1.1}, after any ``keep`` columns.
+def enrich(staff: DataFrame, dept: DataFrame, keep: list[str] | tuple = (),
+           key: str = "Dept", factor: float = RAISE_FACTOR) -> DataFrame:
+    """Staff rows as nested records: Name, Age, the ``key`` column, Manager and
+    Financials{Salary, RevSalary = Salary * factor}, after any ``keep`` columns.
 
-    Experience, Location and other columns do not reach the output; unmatched rows drop.
+    Matching on ``key`` is exact; Experience, Location and other columns do not reach
+    the output, and unmatched rows drop.
     """
-    df = columns.scale(staff, "RevSalary", "Salary", RAISE_FACTOR)
+    df = columns.scale(staff, "RevSalary", "Salary", factor)
     df = columns.nest(df, "Financials", ["Salary", "RevSalary"])
-    df = joins.lookup(df, dept.select("Dept", "Manager"), "Dept")
-    return df.select(*keep, "Name", "Age", "Dept", "Manager", "Financials")
+    df = joins.lookup(df, dept.select(key, "Manager"), key)
+    return df.select(*keep, "Name", "Age", key, "Manager", "Financials")
 
 
 def enriched_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
