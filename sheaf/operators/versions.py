@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.operators.joins import BROADCAST_MAX_ROWS
 from sheaf.sources.snapshots import SnapshotTable
 
 
@@ -29,17 +30,32 @@ def as_of(df: DataFrame, key: str, order: str, at) -> DataFrame:
 
 
 def merge_latest(table: SnapshotTable, batch: DataFrame, batch_id: str, key: str,
-                 order: str) -> int:
+                 order: str, small_batch: bool = False) -> int:
     """Merge a change batch into ``table``, keeping each key's latest row.
 
     A row replaces the stored one only when its ``order`` is greater, so late rows never
     win. Rerunning a committed batch changes nothing.
+
+    By default stored and new rows go through one shuffle. With ``small_batch`` (a
+    stream micro-batch against a large table) and a key set that passes the broadcast
+    size check, stored rows with untouched keys pass straight through an anti-join
+    against the broadcast keys and only the batch and the rows it touches are shuffled.
     """
     if table.applied(batch_id):
         return table.version()
     current = table.read()
-    merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return table.commit(latest_per_key(merged, key, order), batch_id)
+    if current is None:
+        return table.commit(latest_per_key(batch, key, order), batch_id)
+    batch = batch.select(*current.columns)
+    keys = batch.select(key).distinct()
+    if small_batch and keys.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        keys = F.broadcast(keys)
+        untouched = current.join(keys, key, "left_anti")
+        touched = current.join(keys, key, "left_semi").unionByName(batch)
+        merged = untouched.unionByName(latest_per_key(touched, key, order).select(*current.columns))
+    else:
+        merged = latest_per_key(current.unionByName(batch), key, order)
+    return table.commit(merged, batch_id)
 
 
 def merge_counts(table: SnapshotTable, counts: DataFrame, batch_id: str, key: str = "word",

@@ -160,3 +160,18 @@ def test_ingest_files_end_to_end(spark):
     assert report == {"day1/a.csv": (2, 0, 0), "b.csv": (1, 2, 1)}
     with pytest.raises(AnalysisException):
         ingest.ingest_staff_csv(spark, root, out)
+
+
+def test_merge_paths_agree(spark, monkeypatch):
+    from sheaf.operators import versions
+    monkeypatch.setattr(versions, "BROADCAST_MAX_ROWS", 1_000_000)
+    schema = "emp_id long, Salary int, batch_ts timestamp"
+    b1 = spark.createDataFrame([(1, 10, _ts(1)), (2, 20, _ts(5)), (3, 30, _ts(1))], schema)
+    b2 = spark.createDataFrame([(1, 11, _ts(3)), (2, 19, _ts(2)), (4, 40, _ts(2))], schema)
+    results = []
+    for small in (True, False):
+        table = SnapshotTable(spark, tempfile.mkdtemp(prefix="paths-") + "/t")
+        merge_latest(table, b1, "b1", "emp_id", "batch_ts", small_batch=small)
+        merge_latest(table, b2, "b2", "emp_id", "batch_ts", small_batch=small)
+        results.append(sorted((r.emp_id, r.Salary) for r in table.read().collect()))
+    assert results[0] == results[1] == [(1, 11), (2, 20), (3, 30), (4, 40)]
