@@ -34,7 +34,8 @@ def merge_latest(table: SnapshotTable, batch: DataFrame, batch_id: str, key: str
     """Merge a change batch into ``table``, keeping each key's latest row.
 
     A row replaces the stored one only when its ``order`` is greater, so late rows never
-    win. Rerunning a committed batch changes nothing.
+    win. Rerunning a committed batch changes nothing. ``key`` must never be NULL (as a
+    change feed's entity id is).
 
     By default stored and new rows go through one shuffle. With ``small_batch`` (a
     stream micro-batch against a large table) and a key set that passes the broadcast
