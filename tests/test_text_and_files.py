@@ -128,3 +128,20 @@ def test_numbered_lines_paths_with_odd_characters(spark):
     got = sorted((r.path, r.line_no, r.line)
                  for r in files.read_numbered_lines(spark, root, root=root).collect())
     assert got == [("a b+c/f 1+%2.csv", 1, "h"), ("a b+c/f 1+%2.csv", 2, "v")]
+
+
+def test_output_guard_normalises_paths():
+    files.guard_output("/data/out", ["/data/in/a.csv"])
+    files.guard_output("hdfs://nn/data/out", ["/data/out/a.csv"])
+    for out, src in [("/data/out/", "/data/out/x/a.csv"), ("/data/./out", "/data/out"),
+                     ("file:/data/out", "/data/out/a.csv"),
+                     ("hdfs://nn/data/out", "hdfs://nn/data/out/part")]:
+        with pytest.raises(ValueError):
+            files.guard_output(out, [src])
+
+
+def test_empty_change_log_reads_as_empty_table(spark):
+    from sheaf.streaming.jobs import latest_totals
+    schema = spark.createDataFrame([], "word string, count long").schema
+    empty = latest_totals(spark, tempfile.mkdtemp(prefix="log-") + "/none", ["word"], schema)
+    assert empty.count() == 0 and empty.columns == ["word", "count"]
