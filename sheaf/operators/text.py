@@ -7,8 +7,10 @@ the shuffle, however large the corpus or its hottest source.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheaf.functions.text import (python_common_escapes, python_hex_escapes, python_quote,
                                   space_tokens)
@@ -102,15 +104,31 @@ def frequent_words(df: DataFrame, support: float, col: str = "value") -> DataFra
                   .select("word", F.col("count").alias("count_estimate")))
 
 
+# Characters the JVM's Unicode tables hold as unassigned; some are assigned (and
+# printable) in the newer Unicode version Python uses.
+_JVM_UNASSIGNED = r"\p{Cn}"
+
+
+@F.pandas_udf(T.StringType())
+def _python_pair_lines(words: pd.Series, counts: pd.Series) -> pd.Series:
+    return pd.Series([str((w, int(n))) for w, n in zip(words, counts)])
+
+
 def count_lines(counts: DataFrame) -> DataFrame:
     """Word counts as text lines ``('word', n)``, the way Python prints the pair.
 
     The common escapes run in one generated-code projection; only the rare words with
-    other non-printable characters take the per-character path in the next one.
+    other non-printable characters take the per-character path in the next one. Words
+    holding a character the JVM considers unassigned (rare) are printed by Python itself
+    in Arrow batches, since the two Unicode versions disagree on those.
     """
+    unassigned = F.col("word").rlike(_JVM_UNASSIGNED)
     quote = python_quote("word")
-    common = counts.select(quote.alias("_q"),
-                           python_common_escapes("word", quote).alias("_body"), "count")
-    return common.select(F.concat(F.lit("("), F.col("_q"), python_hex_escapes("_body"),
-                                  F.col("_q"), F.lit(", "), F.col("count").cast("string"),
-                                  F.lit(")")).alias("value"))
+    common = counts.where(~unassigned).select(
+        quote.alias("_q"), python_common_escapes("word", quote).alias("_body"), "count")
+    jvm_lines = common.select(F.concat(F.lit("("), F.col("_q"), python_hex_escapes("_body"),
+                                       F.col("_q"), F.lit(", "), F.col("count").cast("string"),
+                                       F.lit(")")).alias("value"))
+    python_lines = counts.where(unassigned).select(
+        _python_pair_lines("word", "count").alias("value"))
+    return jvm_lines.unionByName(python_lines)

@@ -194,8 +194,19 @@ class WordCountResult:
 
 
 def write_counts(counts: DataFrame, uri: str, inputs: tuple[str, ...] = ()) -> None:
-    """Save ``(word, count)`` rows as ``('word', n)`` text lines into a new folder."""
-    write_text(text.count_lines(counts), uri, inputs=inputs)
+    """Save ``(word, count)`` rows as ``('word', n)`` text lines into a new folder.
+
+    The counts are cached for the write (unless already cached), so the formatting's
+    two branches read one aggregation instead of each recounting the input.
+    """
+    cached_here = not counts.is_cached
+    if cached_here:
+        counts = counts.persist()
+    try:
+        write_text(text.count_lines(counts), uri, inputs=inputs)
+    finally:
+        if cached_here:
+            counts.unpersist()
 
 
 def count_words_in_files(spark: SparkSession, in_uri: str, out_uri: str) -> WordCountResult:

@@ -43,7 +43,8 @@ def test_positions_count_spaces_plus_one(spark):
 # Made-up words covering every quoting and escaping rule of Python's repr.
 ODD_WORDS = ["it's", "a\\b", "plain", "", 'say "hi"', "both'\"", "tab\there", "nbsp\u00a0x",
              "ctl\x01x", "del\x7f", "zero\u200bwidth", "emoji\U0001F600", "line\u2028sep",
-             "\U000E0001tag", "\u00e9", "\\'", "\u00ad", "cr\rlf\n"]
+             "\U000E0001tag", "\u00e9", "\\'", "\u00ad", "cr\rlf\n", "new\u0870letter",
+             "unassigned\U0003fffe"]
 
 
 def test_count_lines_match_python_repr(spark):
