@@ -19,7 +19,7 @@ WEIGHTS = (3, 1, 2)
 
 def word_count(text: Column) -> Column:
     """Number of words between white space (U+0020 and U+0009 to U+000D); 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09\x0A\x0B\x0C\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5,
