@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.llm.bitfilter import bit_filter, marked
 from sheaf.llm.shingles import chunks, mixed, shingle_sets
 from sheaf.session import materialize
 
@@ -172,14 +173,7 @@ def linked_pairs(documents: DataFrame, pairs: DataFrame, width: int, percent: in
     Sets are computed again from the texts, but only for ids that pass a bit filter of fixed size
     made of the wanted ones; a false pass costs a row, not a wrong result.
     """
-    bits = (1 << FILTER_BITS) - 1
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
-              .select(F.col("id").bitwiseAND(F.lit(bits)).alias("cell")).distinct()
-              .select(F.shiftright("cell", 3).alias("byte"),
-                      F.call_function("shiftleft", F.lit(1), (F.col("cell") % 8).cast("int")).alias("bit"))
-              .groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow())
-    marks = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    marks[np.asarray(wanted["byte"])] = np.asarray(wanted["bits"])
+    marks = bit_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), FILTER_BITS)
 
     def rows():
         seen = set()
@@ -187,8 +181,7 @@ def linked_pairs(documents: DataFrame, pairs: DataFrame, width: int, percent: in
         def step(part, sets):
             ids, found = [], []
             for s in sets:
-                if len(s) and (key := _set_id(s)) not in seen and (
-                        marks[(key & bits) >> 3] >> (key & 7) & 1):
+                if len(s) and (key := _set_id(s)) not in seen and marked(np.int64(key), marks):
                     seen.add(key)
                     ids.append(key)
                     found.append(s.tobytes())

@@ -13,6 +13,7 @@ CHUNK_BYTES = 1 << 20
 
 _U = np.uint64
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, _U) * _U(2) + _U(1)
+_EXACT = _BYTE.copy()
 for _upper in range(65, 91):  # A-Z count as a-z
     _BYTE[_upper] = _BYTE[_upper + 32]
 _SPACE = np.zeros(256, bool)
@@ -65,6 +66,15 @@ def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
+def byte_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` neighbouring bytes, letters told apart by case."""
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, _U)
+    np.cumsum(_EXACT[data] * up[:-1], out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * down[:len(data) - width + 1]) if len(data) >= width else (
+        np.zeros(0, _U))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct hashes of ``width`` neighbouring words, sorted.
 
