@@ -112,6 +112,16 @@ def _distance(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS
+                     ) -> Iterator[list[tuple[int, str]]]:
+    """``benchmark (item_id, text)`` in blocks of about ``block_chars`` characters."""
+    size = F.sum(F.char_length("text"))
+    blocks = 1 + (benchmark.agg(size).first()[0] or 0) // block_chars
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for i in range(blocks):
+        yield [tuple(r) for r in benchmark.where(block == i).select("item_id", "text").collect()]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
                min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``(doc_id, item_id, distance)`` for every benchmark item that a document holds.
@@ -123,15 +133,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     nothing; items under ``min_chars`` characters match nothing; repeated document rows each
     give their rows; a document without a leak gives none.
     """
-    size = F.sum(F.char_length("text"))
-    blocks = 1 + (benchmark.agg(size).first()[0] or 0) // block_chars
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    kinds = {**dict(benchmark.dtypes), **dict(documents.dtypes)}
-    schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, distance int"
+    schema = (f"doc_id {dict(documents.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, "
+              "distance int")
     found = None
-    for i in range(blocks):
-        items = [tuple(r) for r in benchmark.where(block == i).select("item_id", "text").collect()]
-
+    for items in benchmark_blocks(benchmark, block_chars):
         def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
             index = ItemSearch(items, error_rate, min_chars)
             for batch in batches:
@@ -144,6 +149,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     return found
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
+                  min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark item, by the rules of :func:`find_leaks`."""
+    def clean(items: list[tuple[int, str]]):
+        @F.pandas_udf("boolean")
+        def holds_none(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            index = ItemSearch(items, error_rate, min_chars)
+            for texts in batches:
+                yield pd.Series([not index.matches(text) for text in texts], dtype=bool)
+        return holds_none
+
+    for items in benchmark_blocks(benchmark, block_chars):
+        documents = documents.where(clean(items)("text"))
+    return documents
+
+
 def leaked_items(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items found in the whole ``documents`` table."""
     return find_leaks(spark.read.parquet(f"{tables}/documents.parquet"),

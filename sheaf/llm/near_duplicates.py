@@ -305,6 +305,18 @@ def near_duplicate_components(documents: DataFrame, width: int = WIDTH, percent:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """``documents`` with one row of every group of near duplicates, that of the least doc_id.
+
+    Rows with one doc_id are one document. Rows without a doc_id can't be named and all stay.
+    """
+    groups = near_duplicate_components(documents, width, percent)
+    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return (documents.where("doc_id is not null").join(heads, "doc_id", "left_semi")
+            .dropDuplicates(["doc_id"]).select(*documents.columns)
+            .unionByName(documents.where("doc_id is null")))
+
+
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
     """Near duplicates in the whole ``documents`` table."""
     return near_duplicate_components(spark.read.parquet(f"{tables}/documents.parquet"))
