@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf.llm.bitfilter import bit_filter, marked
@@ -17,7 +17,7 @@ WIDTH = 5
 # Least similarity of linked documents, in hundredths.
 PERCENT = 75
 # Cells of the shingle counts, and bits of the filter for wanted sets; both fixed, whatever the input.
-CELL_BITS, FILTER_BITS = 18, 26
+CELL_BITS, FILTER_BITS = 21, 26
 _SLICES = 64
 
 
@@ -56,18 +56,18 @@ def document_sets(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def shingle_levels(documents: DataFrame, width: int = WIDTH) -> np.ndarray:
-    """How common shingles are: for each cell of a hashed count over all documents, 0 up to 1.5
-    times the mean count, then one more for each doubling.
+    """How common shingles are: for each cell of a hashed count over all documents, 0 up to 1.2
+    times the mean count, then four more for each doubling.
 
     Every task counts into the same fixed number of cells, so what is shuffled and returned
     doesn't depend on the number of distinct shingles.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int64)
+        cells = np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
             for part in chunks(batch, "text"):
                 found = np.concatenate(shingle_sets(part["text"], width)) >> np.uint64(64 - CELL_BITS)
-                cells += np.bincount(found.astype(np.int64), minlength=1 << CELL_BITS)
+                np.add.at(cells, found.astype(np.int64), 1)
         if cells.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(_SLICES)), pa.array([c.tobytes() for c in np.split(cells, _SLICES)])],
@@ -77,7 +77,7 @@ def shingle_levels(documents: DataFrame, width: int = WIDTH) -> np.ndarray:
         sums = {}
         for batch in batches:
             for key, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
-                sums[key] = sums.get(key, 0) + np.frombuffer(cells.as_buffer(), np.int64)
+                sums[key] = sums.get(key, np.int64(0)) + np.frombuffer(cells.as_buffer(), np.int32)
         if sums:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sums)), pa.array([c.tobytes() for c in sums.values()])], ["slice", "cells"])
@@ -88,7 +88,7 @@ def shingle_levels(documents: DataFrame, width: int = WIDTH) -> np.ndarray:
     if not found:
         return np.zeros(1 << CELL_BITS, np.uint8)
     cells = np.concatenate([np.frombuffer(r["cells"], np.int64) for r in sorted(found)])
-    return np.ceil(np.log2(np.maximum(cells / (1.5 * cells.mean()), 1))).astype(np.uint8)
+    return np.ceil(4 * np.log2(np.maximum(cells / (1.2 * cells.mean()), 1))).astype(np.uint8)
 
 
 def index_lists(documents: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -167,8 +167,8 @@ def _may_link(a: str, b: str, percent: int):
     return F.least(F.col(reach), F.col(other_reach)) >= _needed(n, other, percent)
 
 
-def linked_pairs(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` of set ids whose sets are similar enough.
+def wanted_sets(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``(set_id, shingles)`` of at least the sets in ``pairs (a, b)``, stored.
 
     Sets are computed again from the texts, but only for ids that pass a bit filter of fixed size
     made of the wanted ones; a false pass costs a row, not a wrong result.
@@ -191,9 +191,11 @@ def linked_pairs(documents: DataFrame, pairs: DataFrame, width: int, percent: in
 
     sets = _each_set(documents.select("text"), width, "set_id long, shingles binary",
                      ["set_id", "shingles"], rows)
-    one = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    one = materialize(one)
+    return materialize(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
 
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs (a, b)`` of set ids whose sets are similar enough, stored."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = np.zeros(batch.num_rows, bool)
@@ -205,7 +207,7 @@ def linked_pairs(documents: DataFrame, pairs: DataFrame, width: int, percent: in
                 linked[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    return materialize(pairs.join(one.toDF("a", "x"), "a").join(one.toDF("b", "y"), "b")
+    return materialize(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
@@ -241,8 +243,10 @@ def similar_sets(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
     heads most of its lists; in a group of near copies that settles nearly all members, whose
     answers then follow from the pivot's: two sets tied to one pivot need no comparison. What is
     left are pairs that meet in a list but belong to different components. They are counted, and
-    a pair is compared if its size, the places where it meets and the number of lists that it
-    shares allow the similarity.
+    a pair is a candidate if its size, the places where it meets and the number of lists that it
+    shares allow the similarity. Candidates are compared in rounds, each set with its likeliest
+    partner first and with eight times as many a round later; whoever has joined one component
+    meanwhile needs no comparison any more.
     """
     levels = shingle_levels(documents, width)
     lists = materialize(shared_lists(index_lists(documents, levels, width, percent)))
@@ -250,8 +254,8 @@ def similar_sets(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
             .agg(F.count(F.lit(1)).alias("times"))
             .groupBy("set_id").agg(F.max(F.struct("times", "pivot")).alias("best"))
             .select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b")))
-    links = linked_pairs(documents, materialize(best), width, percent)
-    known = components(links)
+    best = materialize(best)
+    known = components(linked_pairs(best, wanted_sets(documents, best, width), percent))
 
     named = lambda name: known.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
     parted = (lists.join(named("set_id"), "set_id", "left").join(named("pivot"), "pivot", "left")
@@ -277,9 +281,21 @@ def similar_sets(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
            .agg(F.count(F.lit(1)).alias("times"), F.max(
                F.least("a_reach", "b_reach") - _needed("a_n", "b_n", percent)).alias("slack"),
                F.first(F.least(first("a_n") - spare("a_n"), first("b_n") - spare("b_n"))).alias("least"))
-           .where("slack >= 0 and times >= least").select("a", "b"))
-    more = linked_pairs(documents, materialize(met), width, percent)
-    return components(links.unionByName(more))
+           .where("slack >= 0 and times >= least").select("a", "b", "times"))
+    met = materialize(met)
+    sets, partners = wanted_sets(documents, met, width), 1
+    likeliest = Window.partitionBy("a").orderBy(F.desc("times"), "b")
+    while not met.isEmpty():
+        ranked = materialize(met.withColumn("rank", F.row_number().over(likeliest)))
+        found = linked_pairs(ranked.where(F.col("rank") <= partners).select("a", "b"), sets, percent)
+        known = components(known.toDF("a", "b").unionByName(found))
+        apart = F.coalesce("a_part", "a") != F.coalesce("b_part", "b")
+        met = materialize(ranked.where(F.col("rank") > partners).drop("rank")
+                          .join(known.toDF("a", "a_part"), "a", "left")
+                          .join(known.toDF("b", "b_part"), "b", "left")
+                          .where(apart).select("a", "b", "times"))
+        partners *= 8
+    return known
 
 
 def near_duplicate_components(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT
