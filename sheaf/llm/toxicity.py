@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Labelled documents that a model is trained on, at most, and how many of them are toxic.
-TRAIN_DOCS, TRAIN_TOXIC = 12_000, 4_000
-LANDMARKS = 400
+TRAIN_DOCS, TRAIN_TOXIC = 6_000, 2_000
+LANDMARKS = 300
 REJECT_SCORE = 0.7
 # Trainings in a row, and the cost of a word on the wrong side.
 ROUNDS, COST = 4, 4.0
@@ -107,16 +107,16 @@ class ToxicWords:
 
 
 def _svm(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, cost: float) -> np.ndarray:
-    """Weights (the last one the bias) of a squared-hinge machine, by Newton steps."""
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
+    """Weights of a squared-hinge machine, by Newton steps; the last column of ``rows`` is 1."""
     found = np.zeros(rows.shape[1])
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-3
     for _ in range(12):
         inside = labels * (rows @ found) < 1
-        part = rows[inside] * weights[inside, None]
-        step = np.linalg.solve(ridge + cost * part.T @ rows[inside],
-                               cost * part.T @ labels[inside])
+        part = rows[inside]
+        scaled = part * weights[inside, None].astype(np.float32)
+        step = np.linalg.solve(ridge + cost * (scaled.T @ part).astype(float),
+                               cost * (scaled.T @ labels[inside].astype(np.float32)).astype(float))
         if np.abs(step - found).max() < 1e-6:
             break
         found = step
@@ -145,12 +145,17 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
     words drawn from both kinds. Every fourth text is kept from the machine, and the chances
     that scores stand for are fitted there. Without texts of both kinds every text scores 0.
     """
-    each = [words_of(text) for text in texts]
-    toxic, clean = ([w for i, (w, label) in enumerate(zip(each, labels)) if label == kind and i % 4]
-                    for kind in (1, 0))
-    if not toxic or not clean:
+    taught = [(text, label) for i, (text, label) in enumerate(zip(texts, labels)) if i % 4]
+    toxic = [words_of(text) for text, label in taught if label]
+    n_clean = len(taught) - len(toxic)
+    if not toxic or not n_clean:
         return ToxicWords(np.zeros(_SIGNS ** 3), 0.0, (0.0, -30.0))
-    in_toxic, in_clean = (Counter(w for words in part for w in words) for part in (toxic, clean))
+    in_toxic, in_clean = Counter(), Counter()
+    for words in toxic:
+        in_toxic.update(words)
+    for text, label in taught:
+        if not label:
+            in_clean.update(words_of(text))
     rng = np.random.default_rng(seed)
     suspects = sorted((w for w in in_toxic if w not in in_clean), key=lambda w: (-in_toxic[w], w))
     innocent = sorted(in_clean, key=lambda w: (-in_clean[w], w))
@@ -160,12 +165,12 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
     mark_rows = np.zeros((len(marks), _SIGNS ** 3), np.float32)
     np.add.at(mark_rows, (word, part), weight)
     values, vectors = np.linalg.eigh((mark_rows @ mark_rows.T).astype(float))
-    root = vectors / np.sqrt(np.maximum(values, 1e-3))
+    root = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
     by_part = np.ascontiguousarray(mark_rows.T)
 
     def mapped(words: list[str]) -> np.ndarray:
         """Kernel values with the landmarks, turned so that products approximate the kernel."""
-        rows = np.empty((len(words), len(marks)))
+        rows = np.empty((len(words), len(marks)), np.float32)
         for i in range(0, len(words), 200):
             chunk = words[i:i + 200]
             word, part, weight = _subsequences(chunk)
@@ -173,12 +178,12 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
             starts = np.searchsorted(word[order], np.arange(len(chunk)))
             values = by_part[part[order]] * weight[order, None].astype(np.float32)
             rows[i:i + 200] = np.add.reduceat(values, starts)
-        return rows @ root
+        return np.hstack([rows @ root, np.ones((len(words), 1), np.float32)])
 
     negatives = list(dict.fromkeys(innocent[:4_000] + rare))
     rows = mapped(negatives)
     # So many toxic texts, and no clean one, have a word by chance once in 100,000 words.
-    telling = np.log(1e-5) / np.log(len(toxic) / (len(toxic) + len(clean)))
+    telling = np.log(1e-5) / np.log(len(toxic) / (len(toxic) + n_clean))
     certain = {w: in_toxic[w] for w in suspects if in_toxic[w] >= telling}
     picked = {w: in_toxic[w] for w in suspects[:3_000]}
     for turn in range(ROUNDS):
