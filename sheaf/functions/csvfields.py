@@ -41,7 +41,7 @@ def raw_fields(line: Column) -> Column:
 def unquote(raw: Column) -> Column:
     """Field value: outer quotes removed and ``""`` read as one quote; empty is NULL."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.replace(F.regexp_replace(raw, r'^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(raw, r'(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(raw)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 

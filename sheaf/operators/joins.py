@@ -1,53 +1,25 @@
-"""Lookups against small tables, broadcast only behind a size check."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is copied to every executor instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+"""Lookups: joins of a table to a smaller one by equal keys.
 
+How a lookup is carried out is left to Spark, which copies a side to every executor only if its
+size in bytes is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+"""
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only if it has at most ``max_rows`` rows.
+from __future__ import annotations
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size of
-    ``dim``. A larger side is returned unmarked and the join shuffles both sides on the
-    key, where adaptive execution can still split skewed keys.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+from pyspark.sql import DataFrame
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
-           broadcast: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``df`` to the lookup ``dim`` on equal key columns, keeping one copy of each key.
 
     Matching is exact (case, spaces and Unicode count) and a NULL key matches nothing.
     With ``how='inner'`` unmatched rows drop and a key listed twice in ``dim`` gives two
-    rows. ``broadcast=None`` broadcasts ``dim`` when it passes the size check, ``True``
-    always does, ``False`` never does.
+    rows.
     """
-    if broadcast is None:
-        dim = bounded_broadcast(dim, max_rows)
-    elif broadcast:
-        dim = F.broadcast(dim)
     return df.join(dim, on, how)
 
 
-def unmatched(df: DataFrame, dim: DataFrame, on: str | list[str],
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def unmatched(df: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``df`` that an inner :func:`lookup` would drop (NULL keys included)."""
     keys = [on] if isinstance(on, str) else list(on)
-    return df.join(bounded_broadcast(dim.select(*keys).distinct(), max_rows), keys, "left_anti")
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition treating NULL as equal to NULL on every column in ``cols``."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+    return df.join(dim.select(*keys).distinct(), keys, "left_anti")

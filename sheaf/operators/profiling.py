@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sheaf.functions.csvfields import DECIMAL_NUMBER
 
 
 def schema_report(df: DataFrame) -> DataFrame:
@@ -25,9 +28,24 @@ def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per column, all as strings.
 
     Text columns are included: min and max in code-point order, mean and stddev over the
-    values that read as numbers.
+    values that are numbers as a whole (digits with optional sign, point and exponent), so a
+    name such as "Nan" or "Infinity" is text.
     """
-    return df.describe(*(cols or []))
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    cols = cols or [c for c, kind in fields.items() if isinstance(kind, (T.NumericType, T.StringType))]
+    def numbers(c: str) -> Column:
+        if not isinstance(fields[c], T.StringType):
+            return F.col(quoted(c))
+        return F.when(F.col(quoted(c)).rlike(DECIMAL_NUMBER), F.col(quoted(c)).try_cast("double"))
+    quoted = lambda c: "`" + c.replace("`", "``") + "`"
+    summary = {"count": lambda c: F.count(quoted(c)), "mean": lambda c: F.avg(numbers(c)),
+               "stddev": lambda c: F.stddev(numbers(c)), "min": lambda c: F.min(quoted(c)),
+               "max": lambda c: F.max(quoted(c))}
+    row = df.agg(*[f(c).cast("string").alias(f"{name}_{i}")
+                   for name, f in summary.items() for i, c in enumerate(cols)])
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("summary"), *[F.col(f"{name}_{i}").alias(c) for i, c in enumerate(cols)])
+        for name in summary])).alias("_s")).select("_s.*")
 
 
 def null_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -38,8 +56,11 @@ def null_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     map-side instead of landing in one task.
     """
     cols = list(cols or df.columns)
+    # As text, two instants can look alike in a zone with summer time.
+    text = lambda c: (F.unix_micros(c) if isinstance(df.schema[c].dataType, T.TimestampType)
+                      else F.col(c)).cast("string")
     cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), text(c).alias("value"))
         for c in cols]))
     per_value = (df.select(cells.alias("cell")).select("cell.*")
                    .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheaf.functions.keys import hash_bucket
-from sheaf.operators.joins import bounded_broadcast
 from sheaf.session import materialize
 
 FEATURES = "features"
@@ -188,7 +187,7 @@ def score_by_group(df: DataFrame, models: DataFrame, keys: Sequence[str],
     The model table has one row per group and is broadcast behind a size check.
     """
     coef_cols = [f"b{i}" for i in range(len(features) + 1)]
-    m = bounded_broadcast(models.select(*keys, *coef_cols))
+    m = models.select(*keys, *coef_cols)
     pred = F.col("b0")
     for i, c in enumerate(features):
         pred = pred + F.col(f"b{i + 1}") * F.col(c)

@@ -1,13 +1,10 @@
-"""Change feeds: latest version per key, point-in-time snapshots and idempotent merges."""
+"""Change feeds: latest version per key and point-in-time snapshots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.operators.joins import BROADCAST_MAX_ROWS
-from sheaf.sources.snapshots import SnapshotTable
-
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """For each ``key``, its row with the greatest ``order`` value, columns unchanged.
@@ -29,45 +26,7 @@ def as_of(df: DataFrame, key: str, order: str, at) -> DataFrame:
     return latest_per_key(df.where(F.col(order) <= F.lit(at)), key, order)
 
 
-def merge_latest(table: SnapshotTable, batch: DataFrame, batch_id: str, key: str,
-                 order: str, small_batch: bool = False) -> int:
-    """Merge a change batch into ``table``, keeping each key's latest row.
-
-    A row replaces the stored one only when its ``order`` is greater, so late rows never
-    win. Rerunning a committed batch changes nothing. ``key`` must never be NULL (as a
-    change feed's entity id is).
-
-    By default stored and new rows go through one shuffle. With ``small_batch`` (a
-    stream micro-batch against a large table) and a key set that passes the broadcast
-    size check, stored rows with untouched keys pass straight through an anti-join
-    against the broadcast keys and only the batch and the rows it touches are shuffled.
-    """
-    if table.applied(batch_id):
-        return table.version()
-    current = table.read()
-    if current is None:
-        return table.commit(latest_per_key(batch, key, order), batch_id)
-    batch = batch.select(*current.columns)
-    keys = batch.select(key).distinct()
-    if small_batch and keys.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        keys = F.broadcast(keys)
-        untouched = current.join(keys, key, "left_anti")
-        touched = current.join(keys, key, "left_semi").unionByName(batch)
-        merged = untouched.unionByName(latest_per_key(touched, key, order).select(*current.columns))
-    else:
-        merged = latest_per_key(current.unionByName(batch), key, order)
-    return table.commit(merged, batch_id)
-
-
-def merge_counts(table: SnapshotTable, counts: DataFrame, batch_id: str, key: str = "word",
-                 value: str = "count") -> int:
-    """Add a batch of counts into ``table`` by ``key`` (new keys inserted).
-
-    Addition is not idempotent by itself, so the batch log makes a rerun a no-op.
-    """
-    if table.applied(batch_id):
-        return table.version()
-    current = table.read()
-    merged = counts if current is None else current.unionByName(counts.select(key, value))
-    total = merged.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
-    return table.commit(total, batch_id)
+def utc_month(at: Column) -> Column:
+    """The calendar month of a timestamp in UTC, as ``yyyy-MM``, whatever the session's zone."""
+    days = F.floor(F.unix_micros(at) / 86_400_000_000).cast("int")
+    return F.substring(F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string"), 1, 7)

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.operators.versions import as_of, latest_per_key, merge_latest
+from sheaf.operators.versions import as_of, latest_per_key, utc_month
 from sheaf.session import fresh_path
-from sheaf.sources.snapshots import SnapshotTable
 from sheaf.sources.tables import read_table
 
 # Point in time for the staff snapshot.
@@ -43,36 +42,22 @@ JOIN (SELECT emp_id, max(batch_ts) AS t FROM employees
 
 def upsert_monthly_batches(spark: SparkSession, tables_dir: str,
                            table_uri: str | None = None) -> DataFrame:
-    """Merge the change feed into a persisted current-state table one monthly batch at
-    a time (by UTC extraction month), then return the table.
+    """Keep a current-state table as one folder per UTC extraction month, and return it.
 
-    Each month is read with a ``batch_ts`` range that the Parquet scan prunes on, and is
-    committed under its month, so rerunning the job after a stop skips the months
-    already merged and leaves the table unchanged.
+    Each month's folder holds the latest version of every employee delivered in that month, and
+    the current table is the latest over all months. Running the job again replaces the folders
+    of the months in the feed: rows that arrived since are in, a replay changes nothing, and a
+    month no longer in the feed stays.
     """
     feed = read_table(spark, tables_dir, "employees")
-    bounds = feed.agg(F.min("batch_ts").alias("lo"), F.max("batch_ts").alias("hi")).first()
-    table = SnapshotTable(spark, table_uri or fresh_path(spark, "current-staff"))
-    if bounds.lo is None:
-        return feed.limit(0)
-    for start, end in _months(bounds.lo, bounds.hi):
-        batch = feed.where((F.col("batch_ts") >= F.lit(start)) & (F.col("batch_ts") < F.lit(end)))
-        merge_latest(table, batch, f"month-{start:%Y-%m}", "emp_id", "batch_ts")
-    return table.read()
-
-
-def _months(lo: dt.datetime, hi: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
-    """UTC calendar months covering ``lo`` .. ``hi`` as ``[start, end)`` pairs."""
-    lo = lo.astimezone(dt.timezone.utc) if lo.tzinfo else lo.replace(tzinfo=dt.timezone.utc)
-    hi = hi.astimezone(dt.timezone.utc) if hi.tzinfo else hi.replace(tzinfo=dt.timezone.utc)
-    start = dt.datetime(lo.year, lo.month, 1, tzinfo=dt.timezone.utc)
-    out = []
-    while start <= hi:
-        end = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1,
-                          tzinfo=dt.timezone.utc)
-        out.append((start, end))
-        start = end
-    return out
+    table_uri = table_uri or fresh_path(spark, "current-staff")
+    months = feed.withColumn("month", utc_month(F.col("batch_ts")))
+    latest = months.groupBy("month", "emp_id").agg(F.max_by(
+        F.struct(*[c for c in feed.columns if c != "emp_id"]), "batch_ts").alias("_row"))
+    (latest.select("month", "emp_id", "_row.*").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_uri))
+    kept = spark.read.schema(feed.schema).parquet(table_uri)
+    return latest_per_key(kept.select(*feed.columns), "emp_id", "batch_ts")
 
 
 def current_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheaf.operators import csvlines, profiling
+from sheaf.operators import csvlines
 from sheaf.plans.lookup import RECORD_SCHEMA, enrich
 from sheaf.session import fresh_path
 from sheaf.sources.files import read_csv, read_json, read_numbered_lines, write_json
@@ -73,10 +73,10 @@ def schema_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_schema_report(spark: SparkSession, landing_uri: str) -> DataFrame:
-    """Read every CSV file below ``landing_uri`` with a header and type inference over
-    all rows (no sampling) and report the resulting columns and types."""
-    df = read_csv(spark, landing_uri, recursiveFileLookup="true", pathGlobFilter="*.csv")
-    return profiling.schema_report(df)
+    """The columns of every CSV file below ``landing_uri`` together and the narrowest of int,
+    bigint, double and string that reads all values of each."""
+    lines = read_numbered_lines(spark, landing_uri, root=landing_uri, glob="*.csv")
+    return csvlines.inferred_types(lines, by_file=False)
 
 
 class IngestResult:
@@ -89,7 +89,8 @@ class IngestResult:
         self.out_uri = out_uri
 
 
-def load_staff_lines(spark: SparkSession, lines: DataFrame, out_uri: str) -> IngestResult:
+def load_staff_lines(spark: SparkSession, lines: DataFrame, out_uri: str,
+                     overwrite: bool = False) -> IngestResult:
     """Validate ``(path, line_no, line)`` rows against the declared staff schema.
 
     Every raw line is judged once and stored once, partitioned by status, in
@@ -98,8 +99,9 @@ def load_staff_lines(spark: SparkSession, lines: DataFrame, out_uri: str) -> Ing
     raw text of every rejected line) and ``<out_uri>/report`` (valid, quarantined and
     empty lines per file), and returns the three tables.
     """
+    mode = "overwrite" if overwrite else "errorifexists"
     classified = csvlines.classify_lines(lines, STAFF_CSV_SCHEMA)
-    classified.write.mode("errorifexists").partitionBy("status").parquet(f"{out_uri}/lines")
+    classified.write.mode(mode).partitionBy("status").parquet(f"{out_uri}/lines")
     stored = spark.read.parquet(f"{out_uri}/lines")
     outputs = {
         "valid": stored.where(F.col("status") == csvlines.VALID)
@@ -111,17 +113,18 @@ def load_staff_lines(spark: SparkSession, lines: DataFrame, out_uri: str) -> Ing
               for s in (csvlines.VALID, csvlines.QUARANTINED, csvlines.EMPTY)]),
     }
     for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{out_uri}/{name}")
+        df.write.mode(mode).parquet(f"{out_uri}/{name}")
     return IngestResult(*[spark.read.parquet(f"{out_uri}/{name}") for name in outputs], out_uri)
 
 
-def ingest_staff_csv(spark: SparkSession, landing_uri: str, out_uri: str) -> IngestResult:
+def ingest_staff_csv(spark: SparkSession, landing_uri: str, out_uri: str,
+                     overwrite: bool = False) -> IngestResult:
     """Load every staff CSV file below ``landing_uri`` with the declared schema.
 
     Paths in the output are relative to ``landing_uri``; line numbers are 1-based.
     """
     lines = read_numbered_lines(spark, landing_uri, root=landing_uri, glob="*.csv")
-    return load_staff_lines(spark, lines, out_uri)
+    return load_staff_lines(spark, lines, out_uri, overwrite)
 
 
 def staff_csv_to_json(spark: SparkSession, landing_uri: str, dept: DataFrame, out_uri: str,
@@ -132,7 +135,7 @@ def staff_csv_to_json(spark: SparkSession, landing_uri: str, dept: DataFrame, ou
     tables (valid, quarantined and per-file counts) go to ``<out_uri>/ingest`` and the
     JSON Lines to ``<out_uri>/json``, which is read back with a fixed schema.
     """
-    loaded = ingest_staff_csv(spark, landing_uri, f"{out_uri}/ingest")
+    loaded = ingest_staff_csv(spark, landing_uri, f"{out_uri}/ingest", overwrite)
     json_uri = f"{out_uri}/json"
     write_json(enrich(loaded.valid, dept, keep=["path", "line_no"]), json_uri,
                overwrite=overwrite, inputs=[landing_uri])

@@ -6,24 +6,19 @@ case, tabs, no-break spaces and punctuation stay inside tokens.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.operators import text
-from sheaf.operators.versions import merge_counts
-from sheaf.session import fresh_path
-from sheaf.sources.files import read_lines, write_text
-from sheaf.sources.snapshots import SnapshotTable
+from sheaf.operators.versions import utc_month
+from sheaf.session import fresh_path, materialize
+from sheaf.sources.files import guard_output, read_lines, write_text
 from sheaf.sources.tables import read_table
 
 # Share of all tokens a word must reach to count as frequent.
 FREQUENT_SUPPORT = 0.001
 # Number of words in the top-words report.
 TOP_K = 100
-# Arrival time that separates the saved counts from the batch merged into them.
-MERGE_CUT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 # DuckDB: one row per token of every corpus line.
 _TOKENS_SQL = "SELECT line_id, source, unnest(string_split(value, ' ')) AS word FROM corpus_lines"
@@ -144,19 +139,20 @@ GROUP BY word
 
 def merged_word_counts(spark: SparkSession, tables_dir: str, table_uri: str | None = None
                        ) -> DataFrame:
-    """Counts saved for lines before the cut time, then the later lines merged in.
+    """Word counts kept per UTC month of arrival and summed over all months.
 
-    Each batch is committed to a snapshot table with its batch name, so running the
-    merge again is a no-op.
+    Each month is a batch with a fixed range and a folder of its own. Running the job again
+    replaces the folders of the months that the corpus holds, so lines that arrived since are
+    counted and none is counted twice.
     """
-    table = SnapshotTable(spark, table_uri or fresh_path(spark, "word-counts"))
-    lines = corpus(spark, tables_dir)
-    cut = F.lit(MERGE_CUT)
-    merge_counts(table, text.word_count(lines.where(F.col("ingested_at") < cut), "value"),
-                 "before-2026-07-01")
-    merge_counts(table, text.word_count(lines.where(F.col("ingested_at") >= cut), "value"),
-                 "from-2026-07-01")
-    return table.read()
+    table_uri = table_uri or fresh_path(spark, "word-counts")
+    lines = corpus(spark, tables_dir).withColumn("month", utc_month(F.col("ingested_at")))
+    counts = (text.tokenize(lines, "value", keep=["month"]).groupBy("month", "word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(table_uri))
+    kept = spark.read.schema("word string, count long").parquet(table_uri)
+    return kept.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def saved_count_lines(spark: SparkSession, tables_dir: str, out_uri: str | None = None
@@ -196,25 +192,20 @@ class WordCountResult:
 def write_counts(counts: DataFrame, uri: str, inputs: tuple[str, ...] = ()) -> None:
     """Save ``(word, count)`` rows as ``('word', n)`` text lines into a new folder.
 
-    The counts are cached for the write (unless already cached), so the formatting's
-    two branches read one aggregation instead of each recounting the input.
+    The counts are stored first, so the formatting's two branches read one aggregation
+    instead of each recounting the input.
     """
-    cached_here = not counts.is_cached
-    if cached_here:
-        counts = counts.persist()
-    try:
-        write_text(text.count_lines(counts), uri, inputs=inputs)
-    finally:
-        if cached_here:
-            counts.unpersist()
+    guard_output(uri, inputs)
+    write_text(text.count_lines(materialize(counts)), uri, inputs=inputs)
 
 
 def count_words_in_files(spark: SparkSession, in_uri: str, out_uri: str) -> WordCountResult:
     """Count every token across text files, save ``('word', n)`` lines, report the size.
 
-    The counts are cached once aggregated, so saving them and counting the vocabulary
-    reuse one aggregation. The output folder must not exist yet.
+    The counts are stored once aggregated, so saving them and counting the vocabulary
+    reuse one aggregation and nothing stays cached. The output folder must not exist yet.
     """
-    counts = text.word_count(read_lines(spark, in_uri), "value").persist()
-    write_counts(counts, out_uri, inputs=(in_uri,))
+    guard_output(out_uri, (in_uri,))
+    counts = materialize(text.word_count(read_lines(spark, in_uri), "value"))
+    write_text(text.count_lines(counts), out_uri, inputs=(in_uri,))
     return WordCountResult(counts, counts.count(), out_uri)

@@ -53,6 +53,9 @@ def work_dir(spark: SparkSession) -> str:
         context = None  # a remote (Connect) session has no local context
     if context is not None and context.getCheckpointDir():
         return context.getCheckpointDir().rstrip("/")
+    master = context.master if context is not None else "local"
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sheaf-")
     if context is None:
         spark.conf.set(CHECKPOINT_CONF, local)

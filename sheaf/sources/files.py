@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheaf.operators.joins import bounded_broadcast
 from sheaf.session import materialize
 
 
@@ -26,9 +25,10 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | str | None = No
 
     Without ``schema`` the column types are inferred from a full pass over every file
     (``samplingRatio=1``), so a rare bad value anywhere widens its column's type. With a
-    ``schema`` no inference pass runs. Empty fields, quoted or not, read as NULL.
+    ``schema`` no inference pass runs. Empty fields, quoted or not, read as NULL; a quote
+    inside a quoted field is written twice, and a backslash is text.
     """
-    reader = spark.read.option("header", "true")
+    reader = spark.read.option("header", "true").option("escape", '"')
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is None:
@@ -58,18 +58,20 @@ def read_numbered_lines(spark: SparkSession, uri: str, root: str | None = None,
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(uri).select(
+    # Where files are split depends on the cores at hand, so the lines are read once and kept with
+    # their split; a second scan might split the files elsewhere.
+    lines = materialize(reader.text(uri).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
-    )
+    ))
     splits = lines.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(bounded_broadcast(materialize(splits)), ["_file", "_block"])
+    numbered = lines.join(materialize(splits), ["_file", "_block"])
     path = F.col("_file")
     if root is not None:
         # The file path is a percent-encoded URI where '+' is literal, so '+' is

@@ -8,9 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sheaf.operators import csvlines
-from sheaf.operators.versions import latest_per_key, merge_counts, merge_latest
-from sheaf.plans import changes, ingest
-from sheaf.sources.snapshots import SnapshotTable
+from sheaf.operators.versions import latest_per_key
+from sheaf.plans import changes, ingest, words
+from sheaf.sources.changelog import ChangeLog
+from sheaf.sources.files import read_numbered_lines
 from tests.conftest import assert_same, duck, rows_of_spark, same_rows
 
 
@@ -34,29 +35,53 @@ def _ts(h):
     return dt.datetime(2026, 1, 1, h, tzinfo=dt.timezone.utc)
 
 
-def test_merge_ignores_batch_order_and_reruns(spark):
-    schema = "emp_id long, Salary int, batch_ts timestamp"
-    b1 = spark.createDataFrame([(1, 10, _ts(1)), (2, 20, _ts(5))], schema)
-    b2 = spark.createDataFrame([(1, 11, _ts(3)), (2, 19, _ts(2)), (2, 19, _ts(2))], schema)
-    results = []
-    for order in ([("b1", b1), ("b2", b2), ("b1", b1)], [("b2", b2), ("b1", b1)]):
-        table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-") + "/t")
-        for name, batch in order:
-            merge_latest(table, batch, name, "emp_id", "batch_ts")
-        results.append(sorted((r.emp_id, r.Salary) for r in table.read().collect()))
-        assert table.version() == 1
-    assert results[0] == results[1] == [(1, 11), (2, 20)]
-    reread = SnapshotTable(spark, table.uri)
-    assert reread.applied("b1") and reread.version() == 1
+STAFF_CHANGES = "emp_id long, Salary int, batch_ts timestamp"
 
 
-def test_count_merge_rerun_is_a_noop(spark):
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="counts-") + "/t")
-    counts = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count long")
-    merge_counts(table, counts, "first")
-    merge_counts(table, spark.createDataFrame([("a", 1), ("c", 4)], "word string, count long"), "2")
-    merge_counts(table, spark.createDataFrame([("a", 1), ("c", 4)], "word string, count long"), "2")
-    assert dict(table.read().collect()) == {"a": 3, "b": 1, "c": 4}
+def test_change_log_ignores_batch_order_and_replays(spark):
+    first = spark.createDataFrame([(1, 10, _ts(1)), (2, 20, _ts(5)), (None, 1, _ts(1))], STAFF_CHANGES)
+    second = spark.createDataFrame([(1, 11, _ts(3)), (2, 19, _ts(2)), (None, 2, _ts(2))], STAFF_CHANGES)
+    for order in ([first, second], [second, first]):
+        for whole_every in (1, 10):
+            log = ChangeLog(spark, tempfile.mkdtemp(prefix="log-") + "/t", ["emp_id"], first.schema,
+                            "batch_ts", whole_every)
+            assert log.read().count() == 0
+            for epoch, batch in [*enumerate(order), *enumerate(order)]:
+                log.append(batch, epoch)
+            assert {(r.emp_id, r.Salary) for r in log.read().collect()} == {(1, 11), (2, 20), (None, 2)}
+
+
+def _write_table(df, folder, name):
+    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_monthly_upserts_take_in_late_growth_in_any_zone(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    at = lambda day, hour: dt.datetime(2026, 12, day, hour, tzinfo=dt.timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = [(1, 10, at(1, 3)), (2, 20, at(4, 1))]
+        _write_table(spark.createDataFrame(rows, STAFF_CHANGES), folder, "employees")
+        run = lambda: {(r.emp_id, r.Salary) for r in changes.upsert_monthly_batches(
+            spark, folder, f"{folder}/current").collect()}
+        assert run() == run() == {(1, 10), (2, 20)}
+        rows += [(2, 25, at(9, 1)), (3, 30, at(8, 1))]
+        _write_table(spark.createDataFrame(rows, STAFF_CHANGES), folder, "employees")
+        assert run() == {(1, 10), (2, 25), (3, 30)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_merged_word_counts_take_in_late_lines_once(spark):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    schema = "line_id long, source string, line_no long, value string, ingested_at timestamp"
+    rows = [(1, "a", 1, "x y", _ts(1))]
+    for more in ([], [(2, "a", 2, "x z", _ts(2))]):
+        rows += more
+        _write_table(spark.createDataFrame(rows, schema), folder, "corpus_lines")
+        counts = dict(words.merged_word_counts(spark, folder, f"{folder}/counts").collect())
+    assert counts == {"x": 2, "y": 1, "z": 1}
 
 
 def test_latest_keeps_nulls_of_winner(spark):
@@ -162,16 +187,18 @@ def test_ingest_files_end_to_end(spark):
         ingest.ingest_staff_csv(spark, root, out)
 
 
-def test_merge_paths_agree(spark, monkeypatch):
-    from sheaf.operators import versions
-    monkeypatch.setattr(versions, "BROADCAST_MAX_ROWS", 1_000_000)
-    schema = "emp_id long, Salary int, batch_ts timestamp"
-    b1 = spark.createDataFrame([(1, 10, _ts(1)), (2, 20, _ts(5)), (3, 30, _ts(1))], schema)
-    b2 = spark.createDataFrame([(1, 11, _ts(3)), (2, 19, _ts(2)), (4, 40, _ts(2))], schema)
-    results = []
-    for small in (True, False):
-        table = SnapshotTable(spark, tempfile.mkdtemp(prefix="paths-") + "/t")
-        merge_latest(table, b1, "b1", "emp_id", "batch_ts", small_batch=small)
-        merge_latest(table, b2, "b2", "emp_id", "batch_ts", small_batch=small)
-        results.append(sorted((r.emp_id, r.Salary) for r in table.read().collect()))
-    assert results[0] == results[1] == [(1, 11), (2, 20), (3, 30), (4, 40)]
+def test_no_line_is_lost_when_parallelism_changes(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    with open(f"{folder}/a.csv", "w") as out:
+        out.write("".join(f"row {i}\n" for i in range(20_000)))
+    key, size = "spark.sql.leafNodeDefaultParallelism", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+        spark.conf.set(key, "4")
+        lines = read_numbered_lines(spark, folder)
+        spark.conf.set(key, "7")
+        found = lines.select("line_no", "line").collect()
+    finally:
+        spark.conf.unset(key)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(found) == [(i + 1, f"row {i}") for i in range(20_000)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sheaf.functions import csvfields
 from sheaf.operators import text
 from sheaf.plans import words
 from sheaf.sources import files
@@ -141,8 +142,29 @@ def test_output_guard_normalises_paths():
             files.guard_output(out, [src])
 
 
-def test_empty_change_log_reads_as_empty_table(spark):
-    from sheaf.streaming.jobs import latest_totals
-    schema = spark.createDataFrame([], "word string, count long").schema
-    empty = latest_totals(spark, tempfile.mkdtemp(prefix="log-") + "/none", ["word"], schema)
-    assert empty.count() == 0 and empty.columns == ["word", "count"]
+def test_quoted_fields_survive_every_csv_path(spark):
+    # A made-up name with everything that CSV quoting must carry.
+    name = 'Lee "Jo"\\, x\u2028y'
+    folder = tempfile.mkdtemp(prefix="csv-")
+    quoted = name.replace('"', '""')
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as out:
+        out.write(f'Name,Age\n"{quoted}",30\n')
+    row = files.read_csv(spark, folder).first()
+    assert (row.Name, row.Age) == (name, 30)
+    line = spark.createDataFrame([(f'"{quoted}",30',)], "line string")
+    assert line.select(csvfields.field_values(F.col("line"))).first()[0] == [name, "30"]
+
+
+def test_profiles_take_text_for_text_and_instants_for_instants(spark):
+    from sheaf.operators import profiling
+    people = spark.createDataFrame([("Nan", 1), ("12", 2), ("8", None)], "Name string, n int")
+    mean = {r.summary: r for r in profiling.describe(people).collect()}["mean"]
+    assert (float(mean.Name), float(mean.n)) == (10.0, 1.5)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        # 25 October 2026: both instants read 02:30 on the clock.
+        at = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (1792888200), (1792891800) v(s)")
+        assert profiling.null_profile(at).first().n_distinct == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
