@@ -186,7 +186,7 @@ def test_personal_data():
     # Made-up numbers and addresses.
     field = pii.train_field([[("+1 (368) 555-0688", 4), ("1234567", 0)], [("jo.doe@mail.example.com", 1)],
                              [("10.20.30.40", 2), ("4111111111111111", 3)]] * 20)
-    text = "é +1 (368) 555-0688, a.b@c.example 1.2.3.4 999.1.1.1 4111 1111 1111 1111; 4111111111111112"
+    text = "é +1 (368) 555-0688, a.b@c.example 1.2.3.4 999.1.1.1; 4111 1111 1111 1111; 4111111111111112"
     base, spans = field.spans(text)
     assert [text[s:e] for s, _, e in base] == [
         "+1 (368) 555-0688", "a.b@c.example", "1.2.3.4", "4111 1111 1111 1111"] and set(base) <= set(spans)
