@@ -173,7 +173,7 @@ def wanted_sets(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame
     Sets are computed again from the texts, but only for ids that pass a bit filter of fixed size
     made of the wanted ones; a false pass costs a row, not a wrong result.
     """
-    marks = bit_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), FILTER_BITS)
+    marks = bit_filter(pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))), FILTER_BITS)
 
     def rows():
         seen = set()
