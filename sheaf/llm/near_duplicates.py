@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf.llm.bitfilter import bit_filter, marked
@@ -92,18 +92,18 @@ def shingle_levels(documents: DataFrame, width: int = WIDTH) -> np.ndarray:
 
 
 def index_lists(documents: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``(token, set_id, n, reach)``: the shingles by which a set can be found.
+    """``(token, set_id, n, folded)``: the shingles by which a set can be found.
 
     Sets that link share one of their first n - ceil(0.75 n) + 1 shingles in any common order. The
-    order is rare shingles first, so common passages hardly ever make a list. ``reach`` is how
-    many shingles follow from this one on, itself included: the most that a pair meeting here for
-    the first time can share. A task lists equal sets once.
+    order is rare shingles first, so common passages hardly ever make a list. Lists go by 32 bits
+    of a shingle's hash; ``folded`` is how many of a set's first shingles fell together by that. A
+    task lists equal sets once.
     """
     def rows():
         seen = set()
 
         def step(part, sets):
-            tokens, ids, sizes, reaches = [], [], [], []
+            tokens, ids, sizes, folded = [], [], [], []
             for s in sets:
                 if not len(s) or (key := _set_id(s)) in seen:
                     continue
@@ -112,59 +112,93 @@ def index_lists(documents: DataFrame, levels: np.ndarray, width: int, percent: i
                 if level.any():
                     s = s[np.argsort(level, kind="stable")]
                 first = len(s) - (len(s) * percent + 99) // 100 + 1
-                tokens.append(s[:first].astype(np.uint32).view(np.int32))
-                ids.append(np.full(first, key))
-                sizes.append(np.full(first, len(s), np.int32))
-                reaches.append(len(s) - np.arange(first, dtype=np.int32))
+                own = np.unique(s[:first].astype(np.uint32).view(np.int32))
+                tokens.append(own)
+                ids.append(np.full(len(own), key))
+                sizes.append(np.full(len(own), len(s), np.int32))
+                folded.append(np.full(len(own), first - len(own), np.int32))
             if tokens:
-                yield tuple(map(np.concatenate, (tokens, ids, sizes, reaches)))
+                yield tuple(map(np.concatenate, (tokens, ids, sizes, folded)))
         return step
 
-    return _each_set(documents.select("text"), width, "token int, set_id long, n int, reach int",
-                     ["token", "set_id", "n", "reach"], rows)
+    return _each_set(documents.select("text"), width, "token int, set_id long, n int, folded int",
+                     ["token", "set_id", "n", "folded"], rows)
 
 
 def shared_lists(lists: DataFrame) -> DataFrame:
-    """Every set that shares a list with others, beside the list's pivot, its least set id.
+    """The rows of ``lists`` whose token belongs to two sets or more, each once.
 
-    Returns ``(token, set_id, n, reach, pivot, pivot_n, pivot_reach)`` for all but the pivots
-    themselves, so a shingle of one set only gives nothing. Lists pass by sorted, and only the
-    pivot at hand is held: their length doesn't matter.
+    Lists pass by sorted, and only the last row is held: their length doesn't matter.
     """
-    own, pivots = ["set_id", "n", "reach"], ["pivot", "pivot_n", "pivot_reach"]
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, shared = [], False
         for batch in batches:
             if not batch.num_rows:
                 continue
-            token, *columns = (np.asarray(batch[c]) for c in ["token", *own])
-            new = np.r_[True, token[1:] != token[:-1]]
-            starts, at = np.flatnonzero(new), np.cumsum(new) - 1
-            heads = [c[starts] for c in columns]
-            if held and held[0] == token[0]:
-                for head, value in zip(heads, held[1:]):
-                    head[0] = value
-            held = (token[-1], *(head[-1] for head in heads))
-            heads = [head[at] for head in heads]
-            keep = (columns[0] != heads[0]) & (new | np.r_[True, columns[0][1:] != columns[0][:-1]])
-            if keep.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c[keep]) for c in (token, *columns, *heads)], ["token", *own, *pivots])
-
-    return (lists.repartition("token").sortWithinPartitions("token", "set_id").mapInArrow(
-        work, "token int, set_id long, n int, reach int, pivot long, pivot_n int, pivot_reach int"))
-
-
-def _needed(n: str, other: str, percent: int):
+            rows = pa.Table.from_batches([*held, batch])
+            token, set_id = (rows[c].to_numpy() for c in ("token", "set_id"))
+            new = np.r_[True, (token[1:] != token[:-1]) | (set_id[1:] != set_id[:-1])]
+            rows, token = rows.filter(pa.array(new)), token[new]
+            same = token[1:] == token[:-1]
+            keep = np.r_[shared, same] | np.r_[same, False]
+            yield from rows.slice(0, len(keep) - 1).filter(pa.array(keep[:-1])).to_batches()
+            held, shared = rows.slice(len(keep) - 1).combine_chunks().to_batches(), keep[-1]
+        if shared:
+            yield from held
+
+    return (lists.repartition("token").sortWithinPartitions("token", "set_id")
+            .mapInArrow(work, lists.schema))
+
+
+def positioned(lists: DataFrame) -> DataFrame:
+    """``(token, set_id, n, left, shared)``: shared lists with each set's position in them.
+
+    A set's lists are ordered anew, the shortest first. ``left`` is how many of them follow from
+    this one on, itself included: the most that a pair meeting here for the first time can have in
+    common. ``shared`` is the part of a set's shingles that have a list; it is largest for the
+    text from which a group of near copies was made.
+    """
+    lengths = lists.groupBy("token").agg(F.count(F.lit(1)).alias("length"))
+    own = Window.partitionBy("set_id")
+    return (lists.join(lengths, "token")
+            .withColumn("left", F.row_number().over(own.orderBy(F.desc("length"), F.desc("token"))))
+            .withColumn("shared", F.count(F.lit(1)).over(own) / F.col("n"))
+            .select("token", "set_id", "n", (F.col("left") + F.col("folded")).alias("left"), "shared"))
+
+
+def _needed(n: Column, other: Column, percent: int) -> Column:
     """Least overlap of linked sets of sizes ``n`` and ``other``."""
-    return F.ceil((F.col(n) + F.col(other)) * percent / (100.0 + percent) - 1e-9)
+    return F.ceil((n + other) * percent / (100.0 + percent) - 1e-9)
+
+
+def _lists_needed(n: Column, other: Column, percent: int) -> Column:
+    """In how many lists linked sets of these sizes meet at least.
 
+    All but the last ceil(0.75 n) - 1 shingles of a set have lists, so at most that many of the
+    overlap are missing, counted for the larger set.
+    """
+    return _needed(n, other, percent) - F.ceil(F.greatest(n, other) * percent / 100.0 - 1e-9) + 1
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether a pair that first meets in this list can link, by its sizes and positions."""
+    n, left, other, other_left = (F.col(c) for c in (f"{a}n", f"{a}left", f"{b}n", f"{b}left"))
+    return ((F.least(n, other) >= _needed(n, other, percent))
+            & (F.least(left, other_left) >= _lists_needed(n, other, percent)))
 
-def _may_link(a: str, b: str, percent: int):
-    """Whether a pair meeting in a list can still reach the needed overlap, by size and position."""
-    n, reach, other, other_reach = (f"{a}n", f"{a}reach", f"{b}n", f"{b}reach")
-    return F.least(F.col(reach), F.col(other_reach)) >= _needed(n, other, percent)
+
+def skip_hopeless(rows: DataFrame, percent: int) -> DataFrame:
+    """``rows`` of lists without those whose position rules out every size in their list.
+
+    The number of lists needed rises with the other set's size up to the own one and falls beyond,
+    so the least and the largest size in reach decide; one list is allowed for rounding.
+    """
+    sizes = rows.groupBy("token").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    n = F.col("n")
+    low = F.greatest("low", F.ceil(n * percent / 100.0 - 1e-9))
+    high = F.least("high", F.floor(n * 100.0 / percent + 1e-9))
+    fewest = F.least(_lists_needed(n, low, percent), _lists_needed(n, high, percent)) - 1
+    return rows.join(sizes, "token").where((low <= high) & (F.col("left") >= fewest)).drop("low", "high")
 
 
 def wanted_sets(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -240,48 +274,42 @@ def similar_sets(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
     """``(id, component)`` of the set ids that link to others.
 
     The join runs in two steps. First every set is compared with one pivot only, the set that
-    heads most of its lists; in a group of near copies that settles nearly all members, whose
-    answers then follow from the pivot's: two sets tied to one pivot need no comparison. What is
-    left are pairs that meet in a list but belong to different components. They are counted, and
-    a pair is a candidate if its size, the places where it meets and the number of lists that it
-    shares allow the similarity. Candidates are compared in rounds, each set with its likeliest
-    partner first and with eight times as many a round later; whoever has joined one component
-    meanwhile needs no comparison any more.
+    heads most of its lists by having the fewest shingles of its own; in a group of near copies
+    that settles nearly all members, whose answers then follow from the pivot's: two sets tied to
+    one pivot need no comparison. What is left are pairs that meet in a list but belong to
+    different components. Positions in the lists skip most of them: a pair is a candidate only if
+    both sets have enough lists left where they meet. Candidates are compared in rounds, each set
+    with its likeliest partner first and with eight times as many a round later; whoever has
+    joined one component meanwhile needs no comparison any more.
     """
     levels = shingle_levels(documents, width)
-    lists = materialize(shared_lists(index_lists(documents, levels, width, percent)))
-    best = (lists.where(_may_link("", "pivot_", percent)).groupBy("set_id", "pivot")
-            .agg(F.count(F.lit(1)).alias("times"))
+    lists = materialize(positioned(materialize(shared_lists(index_lists(documents, levels, width, percent)))))
+    pivots = (lists.groupBy("token").agg(F.max(F.struct("shared", "set_id", "n", "left")).alias("head"))
+              .select("token", F.col("head.set_id").alias("pivot"), F.col("head.n").alias("pivot_n"),
+                      F.col("head.left").alias("pivot_left")))
+    best = (lists.join(pivots, "token").where((F.col("set_id") != F.col("pivot")) & _may_link("", "pivot_", percent))
+            .groupBy("set_id", "pivot").agg(F.count(F.lit(1)).alias("times"))
             .groupBy("set_id").agg(F.max(F.struct("times", "pivot")).alias("best"))
             .select(F.col("set_id").alias("a"), F.col("best.pivot").alias("b")))
     best = materialize(best)
     known = components(linked_pairs(best, wanted_sets(documents, best, width), percent))
 
-    named = lambda name: known.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
-    parted = (lists.join(named("set_id"), "set_id", "left").join(named("pivot"), "pivot", "left")
-              .withColumn("part", F.coalesce("set_id_part", "set_id"))
-              .withColumn("main", F.coalesce("pivot_part", "pivot")))
-    # In each list only sets outside the pivot's component have anything left to find.
-    outside = materialize(parted.where("part != main").select(
-        "token", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"),
-        F.col("part").alias("a_part"), "main", "pivot", "pivot_n", "pivot_reach"))
-    open_lists = outside.select("token").distinct()
-    members = (parted.join(open_lists, "token", "left_semi")
-               .select("token", F.col("set_id").alias("b"), F.col("n").alias("b_n"),
-                       F.col("reach").alias("b_reach"), F.col("part").alias("b_part")))
-    heads = outside.select("token", F.col("pivot").alias("b"), F.col("pivot_n").alias("b_n"),
-                           F.col("pivot_reach").alias("b_reach"), F.col("main").alias("b_part")).distinct()
-    first = lambda n: F.col(n) - F.ceil(F.col(n) * percent / 100.0 - 1e-9) + 1
-    spare = lambda n: F.col(n) - _needed("a_n", "b_n", percent)
-    met = (outside.drop("pivot", "pivot_n", "pivot_reach").join(members.unionByName(heads), "token")
+    parted = materialize(skip_hopeless(lists, percent).join(known.toDF("set_id", "part"), "set_id", "left")
+                         .withColumn("part", F.coalesce("part", "set_id")))
+    # In each list only sets outside the main component have anything left to find.
+    mains = (parted.groupBy("token").agg(F.max(F.struct("shared", "part")).alias("head"),
+                                         F.min("part").alias("one"), F.max("part").alias("other"))
+             .where("one != other").select("token", F.col("head.part").alias("main")))
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("n", "left", "part")]
+    opened = parted.join(mains, "token")
+    outside = opened.where("part != main").select("token", "main", F.col("set_id").alias("a"), *side("a"))
+    members = opened.select("token", F.col("set_id").alias("b"), *side("b"))
+    met = (outside.join(members, "token")
            .where((F.col("a_part") != F.col("b_part"))
-                  & ((F.col("b_part") == F.col("main")) | (F.col("a") < F.col("b"))))
-           .where(F.least("a_n", "b_n") >= _needed("a_n", "b_n", percent))
+                  & ((F.col("b_part") == F.col("main")) | (F.col("a") < F.col("b")))
+                  & _may_link("a_", "b_", percent))
            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-           .agg(F.count(F.lit(1)).alias("times"), F.max(
-               F.least("a_reach", "b_reach") - _needed("a_n", "b_n", percent)).alias("slack"),
-               F.first(F.least(first("a_n") - spare("a_n"), first("b_n") - spare("b_n"))).alias("least"))
-           .where("slack >= 0 and times >= least").select("a", "b", "times"))
+           .agg(F.count(F.lit(1)).alias("times")))
     met = materialize(met)
     sets, partners = wanted_sets(documents, met, width), 1
     likeliest = Window.partitionBy("a").orderBy(F.desc("times"), "b")
