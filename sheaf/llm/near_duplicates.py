@@ -278,9 +278,10 @@ def similar_sets(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
     that settles nearly all members, whose answers then follow from the pivot's: two sets tied to
     one pivot need no comparison. What is left are pairs that meet in a list but belong to
     different components. Positions in the lists skip most of them: a pair is a candidate only if
-    both sets have enough lists left where they meet. Candidates are compared in rounds, each set
-    with its likeliest partner first and with eight times as many a round later; whoever has
-    joined one component meanwhile needs no comparison any more.
+    both sets have enough lists left where they meet, and if the first step hasn't compared them.
+    Candidates are compared in rounds, each set with its likeliest partner first and with eight
+    times as many a round later; whoever has joined one component meanwhile needs no comparison
+    any more.
     """
     levels = shingle_levels(documents, width)
     lists = materialize(positioned(materialize(shared_lists(index_lists(documents, levels, width, percent)))))
@@ -310,7 +311,8 @@ def similar_sets(documents: DataFrame, width: int = WIDTH, percent: int = PERCEN
                   & _may_link("a_", "b_", percent))
            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
            .agg(F.count(F.lit(1)).alias("times")))
-    met = materialize(met)
+    compared = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    met = materialize(met.join(compared, ["a", "b"], "left_anti"))
     sets, partners = wanted_sets(documents, met, width), 1
     likeliest = Window.partitionBy("a").orderBy(F.desc("times"), "b")
     while not met.isEmpty():
