@@ -16,9 +16,6 @@ _SIGNS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnu
 WORD, BETWEEN_WORDS = f"[^{_SIGNS}]+", f"[{_SIGNS}]+"
 # Phrases that always count, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# A text without any of these holds no licence that the rules know.
-ROOTS = ("licen", "copyright", "gpl", "creative", "public domain", "copyleft", "cc0", "cc by",
-         "cc-by", "spdx", "warrant", "redistribut")
 
 # Licence names: keyword, pattern over lower-case words with single spaces, label.
 NAMES = (
@@ -194,17 +191,14 @@ def scan_licenses(documents: DataFrame, rules: list[dict] | None = None) -> Data
             more["labels"].alias("more"),
             F.greatest(more["score"], F.when(F.size(found) > 0, 0.6).otherwise(0.0)).alias("score"))))
 
-    gate = once(F.lower(text), lambda low: F.exists(
-        F.array(*map(F.lit, ROOTS)), lambda root: F.contains(low, root)))
     listed = lambda *arrays: F.coalesce(
         F.array_join(F.array_sort(F.array_distinct(F.concat(*arrays))), ","), F.lit(""))
     return (documents
             .select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-                    F.when(gate, once(plain, scan)).alias("s"))
-            .select("doc_id", "n_words", F.coalesce("s.n_base", F.lit(0)).cast("long").alias("n_base"),
-                    "s.first_word", "s.last_word", listed("s.base").alias("base_labels"),
-                    listed("s.base", "s.more").alias("labels"),
-                    F.coalesce("s.score", F.lit(0.0)).alias("score")))
+                    once(plain, scan).alias("s"))
+            .select("doc_id", "n_words", "s.n_base", "s.first_word", "s.last_word",
+                    listed("s.base").alias("base_labels"), listed("s.base", "s.more").alias("labels"),
+                    "s.score"))
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -203,6 +203,15 @@ def test_licenses(spark):
         (1, 1, 1, "gpl,gpl-3+"), (0, None, None, ""), (0, None, None, "cc-by-nc-4.0")]
 
 
+def test_licences_need_no_common_word(spark):
+    texts = {"All rights reserved.": "proprietary", "Apache 2.0": "apache-2.0", "BSD 3-Clause": "bsd-3-clause",
+             "WTFPL": "wtfpl", "now in the public\ndomain": "public-domain",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality_counts(odd_docs, no_docs):
     trusted = odd_docs.where("doc_id = 1")
     for r in quality.judge_quality(odd_docs, trusted).join(odd_docs, "doc_id").collect():
