@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Elements whose content is never text of the page.
 SKIPPED = frozenset("head script style noscript template svg math iframe object canvas audio video "
                     "select button textarea datalist".split())
+# Those of them whose content is no markup: without a closing tag they reach to the page's end.
+RAW = frozenset("script style noscript iframe textarea".split())
 # Elements that hold something beside the article.
 ASIDE = frozenset("nav footer aside form dialog menu".split())
 # Words in class, id or role that name such a part.
@@ -42,11 +45,13 @@ _WORD = re.compile(r"[a-z]+")
 class _Node:
     """An element: its place in the page's pieces of text and its counts."""
 
-    __slots__ = ("tag", "parent", "first", "last", "aside", "chars", "tags", "links", "link_tags",
-                 "density", "sum")
+    __slots__ = ("tag", "parent", "first", "last", "aside", "named", "chars", "tags", "links",
+                 "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: _Node | None, first: int, aside: bool = False):
-        self.tag, self.parent, self.first, self.last, self.aside = tag, parent, first, first, aside
+    def __init__(self, tag: str, parent: _Node | None, first: int, aside: bool = False,
+                 named: bool = False):
+        self.tag, self.parent, self.first, self.last = tag, parent, first, first
+        self.aside, self.named = aside, named
         self.chars = self.tags = self.links = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -91,10 +96,12 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None], list[_Node]]:
                     node = node.parent
             continue
         if tag in SKIPPED:
+            if tag in ("svg", "math") and found["attrs"].endswith("/"):
+                continue
             shut = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             if shut:
                 at = shut.end()
-            elif tag not in ("head", "object", "video", "audio", "canvas"):
+            elif tag in RAW:
                 at = size
             continue
         shuts = CLOSES.get(tag, ())
@@ -102,14 +109,15 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None], list[_Node]]:
             node.last = len(pieces)
             node = node.parent
         names = " ".join(_NAMES.findall(found["attrs"])).lower() if found["attrs"] else ""
-        aside = node.aside or tag in ASIDE or tag != "body" and bool(
+        named = tag == "form" or tag != "body" and bool(
             names and not ASIDE_NAMES.isdisjoint(_WORD.findall(names)))
+        aside = tag in ASIDE and tag != "form"
         if tag == "header" and not aside:  # a header is the article's own only inside it
             up = node
             while up and up.tag not in ("article", "main"):
                 up = up.parent
             aside = up is None
-        child = _Node(tag, node, len(pieces), aside)
+        child = _Node(tag, node, len(pieces), aside, named)
         nodes.append(child)
         if tag in VOID or found["attrs"].endswith("/") and tag not in BLOCKS:
             continue
@@ -120,6 +128,27 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None], list[_Node]]:
     return nodes, pieces, owners
 
 
+def _mark_asides(nodes: list[_Node], pieces: list[str | None], owners: list[_Node]) -> None:
+    """Sets ``aside`` for all that lies in an aside by tag, or by name without the page's text.
+
+    A name may also be that of a frame around the article, such as "content-sidebar-wrap". So an
+    element with most of the text outside links is no aside by name; on a page with article or
+    main elements, only the text in them counts.
+    """
+    inside, linked = {None: False}, {None: False}
+    for node in nodes:
+        node.aside = node.aside or bool(node.parent and node.parent.aside)
+        inside[node] = inside[node.parent] or node.tag in ("article", "main")
+        linked[node] = linked[node.parent] or node.tag == "a"
+    sizes = [len("".join(piece.split())) if piece and not owner.aside and not linked[owner] else 0
+             for piece, owner in zip(pieces, owners)]
+    articles = [size if inside[owner] else 0 for size, owner in zip(sizes, owners)]
+    upto = [0, *accumulate(articles if any(articles) else sizes)]
+    for node in nodes:
+        node.aside = (node.aside or bool(node.parent and node.parent.aside)
+                      or node.named and 2 * (upto[node.last] - upto[node.first]) <= upto[-1])
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, one line per block; "" if the page has no text.
 
@@ -128,9 +157,10 @@ def main_text(html: str | None) -> str:
     the greatest sum holds the article. The threshold is the least density on the path from
     there up to the body: parts of the chosen element below it are dropped if most of their
     text is links. Parts that say by tag, class, id or role that they are menus, notices,
-    adverts, forms or comments take no part. White space inside a block becomes one space.
+    adverts, forms or comments take no part, unless they hold most of the page's text. White space inside a block becomes one space.
     """
     nodes, pieces, owners = _parse(html or "")
+    _mark_asides(nodes, pieces, owners)
     for piece, owner in zip(pieces, owners):
         if piece and not owner.aside:
             owner.chars += (n := len("".join(piece.split())))

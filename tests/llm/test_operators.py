@@ -182,6 +182,16 @@ def test_page_text():
     assert [htmltext.main_text(x) for x in (None, "", "a<b>c</b>d", "<p>")] == ["", "", "acd", ""]
 
 
+def test_page_text_in_named_frames():
+    text = "<p>A long paragraph of the article.</p><p>And a second one, as long.</p>"
+    want = "A long paragraph of the article.\nAnd a second one, as long."
+    for page in (f'<div class="content-sidebar-wrap"><article>{text}</article><div class="sidebar">x</div></div>',
+                 f'<div id="header-and-text">{text}</div><div class="ad">Buy</div>',
+                 f'<form action="/"><div>{text}</div></form>',
+                 f'<svg class="icon"/>{text}', f'{text[:39]}<svg/>{text[39:]}<svg><title>x</title></svg>'):
+        assert htmltext.main_text(f"<html><body>{page}</body></html>") == want
+
+
 def test_personal_data():
     # Made-up numbers and addresses.
     field = pii.train_field([[("+1 (368) 555-0688", 4), ("1234567", 0)], [("jo.doe@mail.example.com", 1)],
