@@ -28,6 +28,7 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
     "h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead "
     "tr ul br caption legend".split()) | ASIDE
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that an equal or listed opening tag closes without a closing tag of their own.
 CLOSES = {tag: frozenset(shut.split()) for tag, shut in {
@@ -156,8 +157,10 @@ def main_text(html: str | None) -> str:
     against it. An element's density sum is that of its children together; the element with
     the greatest sum holds the article. The threshold is the least density on the path from
     there up to the body: parts of the chosen element below it are dropped if most of their
-    text is links. Parts that say by tag, class, id or role that they are menus, notices,
-    adverts, forms or comments take no part, unless they hold most of the page's text. White space inside a block becomes one space.
+    text is links, and blocks outside it that reach it are kept, as are headings beside the
+    path. Parts that say by tag, class, id or role that they are menus, notices, adverts, forms
+    or comments take no part; a class, id, role or form tag says nothing on an element with most
+    of the page's text. White space inside a block becomes one space.
     """
     nodes, pieces, owners = _parse(html or "")
     _mark_asides(nodes, pieces, owners)
@@ -184,29 +187,42 @@ def main_text(html: str | None) -> str:
     best = max(whole, key=lambda n: n.sum)
     if not best.chars:
         return ""
+    path, least = [best], best.density
+    while path[-1].parent:
+        path.append(path[-1].parent)
+        least = min(least, path[-1].density)
     # The text of the chosen element's siblings in one article belongs to it.
-    up = best
-    while up.parent and up.tag not in ("article", "main", "body"):
-        up = up.parent
-    if up.tag in ("article", "main") or best.chars < 0.5 * up.chars:
-        best = up
-    path, least = best, best.density
-    while path.parent:
-        path = path.parent
-        least = min(least, path.density)
-    dropped = {id(n) for n in nodes if n.aside or n.density < least and n.links > 0.5 * n.chars
-               and n.tag in BLOCKS}
+    whole = next((n for n in path if n.tag in ("article", "main")), None)
+    if not whole:
+        body = next((n for n in path if n.tag == "body"), path[-1])
+        whole = body if best.chars < 0.5 * body.chars else best
+    frames = set(path[path.index(whole) + 1:])
+    kept, linked = {None: False}, {None: False}
     for node in nodes:
-        if id(node.parent) in dropped:
-            dropped.add(id(node))
-    blocks, block = [], []
-    for piece, owner in zip(pieces[best.first:best.last], owners[best.first:best.last]):
-        if piece is None:
-            blocks.append("".join(block))
-            block = []
-        elif id(owner) not in dropped:
-            block.append(piece)
-    lines = (" ".join(b.split()) for b in [*blocks, "".join(block)])
+        up = node.parent
+        linked[node] = linked[up] or node.tag == "a"
+        if node.aside or node.tag in BLOCKS and node.density < least and node.links > 0.5 * node.chars:
+            kept[node] = False
+        elif node is whole or kept[up]:
+            kept[node] = True
+        elif node in frames or node.tag not in BLOCKS:
+            kept[node] = False
+        else:
+            kept[node] = node.density >= least or node.tag in HEADINGS and up in frames
+
+    lines, block = [], []
+    for piece, owner in zip([*pieces, None], [*owners, whole]):
+        if piece is not None:
+            if not owner.aside:
+                block.append((piece, owner))
+            continue
+        if block and not kept[block[0][1]]:  # text beside other blocks counts as a block of its own
+            plain, links = (sum(len("".join(p.split())) for p, o in block if linked[o] == link)
+                            for link in (False, True))
+            if not plain or plain * plain / (plain + links) < least:
+                block = []
+        lines.append(" ".join("".join(p for p, _ in block).split()))
+        block = []
     return "\n".join(line for line in lines if line)
 
 

@@ -192,6 +192,16 @@ def test_page_text_in_named_frames():
         assert htmltext.main_text(f"<html><body>{page}</body></html>") == want
 
 
+def test_page_text_beside_the_densest_element():
+    paragraphs = [f"Paragraph {i:02} of a text that goes on beside its first part." for i in range(16)]
+    first, second = ("".join(f"<p>{p}</p>" for p in part) for part in (paragraphs[:10], paragraphs[10:15]))
+    links = "".join(f"<li><a href=x>Other page {i}</a></li>" for i in range(5))
+    inner = f"<h1>Title</h1><div>{first}</div><div>{second}</div>{paragraphs[15]}<ul>{links}</ul>"
+    for page in (f"<body>{inner}</body>", f"<body><div><div>{inner}</div></div></body>",
+                 f"<body><h1>Title</h1><article>{first}</article><article>{second}</article>{paragraphs[15]}"):
+        assert htmltext.main_text(f"<html>{page}</html>").split("\n") == ["Title", *paragraphs]
+
+
 def test_personal_data():
     # Made-up numbers and addresses.
     field = pii.train_field([[("+1 (368) 555-0688", 4), ("1234567", 0)], [("jo.doe@mail.example.com", 1)],
