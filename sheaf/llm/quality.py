@@ -11,12 +11,15 @@ from sheaf.llm.columns import once
 
 SPACE = r"[\x20\x09\x0A\x0B\x0C\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-# Single words and pairs of neighbours are hashed to so many buckets.
-BUCKETS = 1 << 14
-# Trusted documents that the target counts come from, at most.
-TARGET_DOCS = 20_000
-# Least mean log-likelihood ratio a gram of a document that is kept.
-THRESHOLD = -0.065
+# Single words and pairs of neighbours are hashed to buckets, so many different ones to each: with
+# more, junk hides among common words; with fewer, good texts are only known by their own words.
+GRAMS_PER_BUCKET = 24
+LEAST_BUCKETS = 1 << 14
+# Buckets are stored in rows of so many.
+ROW = 1 << 12
+# Least mean log-likelihood ratio a gram of a document that is kept, in standard deviations of the
+# ratios: they spread more the larger the corpus.
+THRESHOLD = -0.1
 
 
 def words_of(text: Column) -> Column:
@@ -67,31 +70,43 @@ def repeated_words(pairs: Column) -> Column:
         once(mask, lambda low: once(places(low), covered)))
 
 
-def gram_ratios(documents: DataFrame, trusted: DataFrame, target_docs: int = TARGET_DOCS
-                ) -> list[float]:
+def gram_ratios(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int, float, float]:
     """For each bucket, the log of its share in trusted texts over its share in all texts.
 
-    The raw counts cover every document. The target counts come from the documents with an id
-    in ``trusted (doc_id)``, at most ``target_docs`` of them, drawn by a hash of the id. Add-one
-    smoothing on both sides; without trusted texts every ratio is 0.
+    Returns a stored table ``(row, logs)`` with ROW buckets a row, the number of buckets, what is
+    to be added to each log, and the ratios' standard deviation from 0 over all grams. The raw
+    counts cover every document, the target counts all with an id in ``trusted (doc_id)``.
+    Add-one smoothing on both sides; without trusted texts every ratio is 0.
     """
-    sample = (trusted.where("doc_id is not null").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_docs)
+    marked = (trusted.where("doc_id is not null").select("doc_id").distinct()
               .withColumn("trusted", F.lit(1)))
-    counts = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-              .select("trusted", F.explode(once(words_of(F.col("text")), lambda words: grams(
-                  words, pair_hashes(words)))).alias("gram"))
-              .select("trusted", (F.col("gram") % BUCKETS).cast("int").alias("gram"))
-              .groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
-              .collect())
-    raw, target = [1] * BUCKETS, [1] * BUCKETS
-    for gram, n, t in counts:
-        raw[gram] += n
-        target[gram] += t
-    if sum(target) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(raw)) - math.log(sum(target))
-    return [math.log(t) - math.log(n) + shift for t, n in zip(target, raw)]
+    exploded = F.explode(once(words_of(F.col("text")), lambda words: grams(words, pair_hashes(words))))
+    distinct = documents.select(exploded.alias("gram")).agg(F.approx_count_distinct("gram")).first()[0]
+    buckets = -(-max(LEAST_BUCKETS, distinct // GRAMS_PER_BUCKET) // ROW) * ROW
+    counts = (documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id", "left")
+              .select("trusted", exploded.alias("gram"))
+              .select((F.col("gram") % buckets).alias("bucket"), F.lit(1).alias("n"),
+                      F.coalesce("trusted", F.lit(0)).alias("t"))
+              .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("t").alias("t")))
+    # Smoothing: one more of each bucket, also of those without grams.
+    smooth = documents.sparkSession.range(buckets).select(
+        F.col("id").alias("bucket"), F.lit(1).cast("long").alias("n"), F.lit(1).cast("long").alias("t"))
+    log = F.log(F.col("t")) - F.log(F.col("n"))
+    table = (counts.union(smooth).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+             .withColumn("log", log)
+             .groupBy(F.floor(F.col("bucket") / ROW).alias("row"))
+             .agg(F.sort_array(F.collect_list(F.struct("bucket", F.col("log").cast("float").alias("log"))))
+                  .alias("logs"), F.sum("n").alias("n"), F.sum("t").alias("t"),
+                  F.sum(F.col("n") * F.col("log")).alias("first"),
+                  F.sum(F.col("n") * F.col("log") * F.col("log")).alias("second"))
+             .withColumn("logs", F.col("logs.log")).checkpoint())
+    n, t, first, second = table.agg(*(F.sum(c) for c in ("n", "t", "first", "second"))).first()
+    table = table.select("row", "logs")
+    if t == buckets:
+        zeros = F.transform("logs", lambda _: F.lit(0.0).cast("float"))
+        return table.withColumn("logs", zeros), buckets, 0.0, 0.0
+    shift = math.log(n) - math.log(t)
+    return table, buckets, shift, math.sqrt(max(0.0, second / n + 2 * shift * first / n + shift * shift))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD
@@ -101,32 +116,35 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``; ``n_dup_lines``, lines with a
     word that equal an earlier line; ``n_repeat_words``; ``base_failed`` if a text has under 50
     words or over half of them in repeated windows; ``ratio``, the mean log-likelihood ratio of
-    its grams between the trusted and all documents; ``kept`` if it passed both. A NULL or empty
-    text has no words and fails. Repeated rows are judged each; other columns are ignored.
+    its grams between the trusted and all documents; ``kept`` if it passed both, the ratio with
+    at least ``threshold`` standard deviations. A NULL or empty text has no words and fails.
+    Repeated rows are judged each; other columns are ignored.
     """
-    ratios = gram_ratios(documents, trusted)
-    table = F.split(F.lit(" ".join(f"{r:.6g}" for r in ratios)), " ").cast("array<double>")
+    table, buckets, shift, spread = gram_ratios(documents, trusted)
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     read = lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
         once(pair_hashes(words), lambda pairs: F.struct(
-            repeated_words(pairs).alias("n_repeat_words"),
-            (F.aggregate(grams(words, pairs), F.lit(0.0), lambda total, gram: total + F.get(
-                table, (gram % BUCKETS).cast("int")))
-             / F.greatest(2 * F.size(pairs), F.lit(1))).alias("ratio"))).alias("pairs"))
+            repeated_words(pairs).alias("n_repeat_words"), grams(words, pairs).alias("grams"))).alias("pairs"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    bucket = F.col("gram") % buckets
     return (documents.select(
                 "doc_id", once(words_of(text), read).alias("counts"),
                 F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
                 once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
-                .cast("long").alias("n_dup_lines"))
-            .select("doc_id", "counts.n_words", "counts.word_chars", "n_symbols", "n_dup_lines",
-                    "counts.pairs.n_repeat_words", "counts.pairs.ratio")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & (F.col("ratio") >= threshold)).alias("kept"), "ratio"))
+                .cast("long").alias("n_dup_lines"), F.monotonically_increasing_id().alias("place"))
+            .select("place", "doc_id", "counts.n_words", "counts.word_chars", "n_symbols", "n_dup_lines",
+                    "counts.pairs.n_repeat_words", F.explode_outer("counts.pairs.grams").alias("gram"))
+            .select("place", *counts, F.floor(bucket / ROW).alias("row"), (bucket % ROW).cast("int").alias("at"))
+            .join(F.broadcast(table), "row", "left")
+            # A document's grams are in one partition, so they are added up before the shuffle.
+            .groupBy("place", *counts).agg(F.avg(F.get("logs", F.col("at"))).alias("log"))
+            .withColumn("ratio", F.coalesce(F.col("log") + shift, F.lit(0.0)))
+            .select(*counts, failed.alias("base_failed"),
+                    (~failed & (F.col("ratio") >= threshold * spread)).alias("kept"), "ratio"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
