@@ -20,7 +20,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheaf.session import fresh_path, local_path
+from sheaf.session import fresh_path, local_path, materialize
 
 TEXT_HEADERS = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest"]
 HEADER_COLUMNS = ", ".join(f"{column} string" for column in TEXT_HEADERS) + ", payload_bytes long"
@@ -57,11 +57,13 @@ def write_pages(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES,
     """
     stored = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     stored = stored.select("*", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes"))
-    # Copies are found by digest; a hot payload is combined before the shuffle, and the join's
-    # partitions that it fills are split by adaptive execution.
-    first = (stored.where(F.col("bytes") >= revisit_bytes).groupBy("digest", "bytes")
-             .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-             .where("copies > 1 and original is not null").drop("copies"))
+    # Copies are found by digest, combined before the shuffle. They are stored, so that Spark knows
+    # their size: if few payloads repeat, they are sent to the pages, which then aren't shuffled;
+    # otherwise adaptive execution splits the partitions that a hot payload fills.
+    first = materialize(
+        stored.where(F.col("bytes") >= revisit_bytes).groupBy("digest", "bytes")
+        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1 and original is not null").drop("copies"))
     linked = stored.join(first, ["digest", "bytes"], "left")
     revisit = F.coalesce(F.col("original") != F.coalesce("page_id", F.col("original") - 1), F.lit(False))
     name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
