@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheaf.functions.csvfields import DECIMAL_NUMBER
+from sheaf.session import materialize
+
+# Values that one task may sort to read off an exact rank.
+SORTED_AT_ONCE = 1_000_000
 
 
 def schema_report(df: DataFrame) -> DataFrame:
@@ -102,3 +108,26 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values occurring in two or more rows, with ``n_rows``; text compared exactly."""
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
               .where(F.col("n_rows") >= 2))
+
+
+def value_at_rank(df: DataFrame, col: str, share: float, at_once: int = SORTED_AT_ONCE) -> float | None:
+    """The value of ``col`` at rank ``ceil(share * n)`` of its n values in ascending order, exactly.
+
+    As long as more than ``at_once`` values are left, a sketch brackets the rank, the values below the
+    bracket are counted, and only those inside are kept. NULLs don't count; without values it is None.
+    """
+    values = df.select(F.col(col).alias("x")).where(F.col("x").isNotNull())
+    n = values.count()
+    if n == 0:
+        return None
+    rank, error = max(math.ceil(share * n), 1), 1e-3
+    while n > at_once:
+        around = [min(max(rank / n + side * 2 * error, 0.0), 1.0) for side in (-1, 1)]
+        low, high = values.agg(F.percentile_approx("x", around, round(1 / error))).first()[0]
+        if low == high:
+            break  # one value fills the bracket
+        below, inside = values.agg(F.count_if(F.col("x") < low), F.count_if(F.col("x").between(low, high))).first()
+        if not below < rank <= below + inside or inside == n:
+            raise ArithmeticError(f"rank {rank} isn't between {low} and {high}")
+        values, rank, n = materialize(values.where(F.col("x").between(low, high))), rank - below, inside
+    return values.agg(F.expr(f"percentile_disc({(rank - 0.5) / n}) WITHIN GROUP (ORDER BY x)")).first()[0]

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sheaf.functions.text import (python_common_escapes, python_hex_escapes, python_quote,
                                   space_tokens)
+from sheaf.session import materialize
 
 
 def tokenize(df: DataFrame, col: str = "value", keep: list[str] | tuple = ()) -> DataFrame:
@@ -104,6 +105,57 @@ def frequent_words(df: DataFrame, support: float, col: str = "value") -> DataFra
                   .select("word", F.col("count").alias("count_estimate")))
 
 
+# Scores closer than this share of each other are ties.
+_TIE = 1e-9
+
+
+def keywords(df: DataFrame, group: str, k: int, col: str = "value") -> DataFrame:
+    """Per group the ``k`` words with the highest ``score``: their ``count`` in the group times the
+    logarithm of how many times more groups there are than hold the word (``n_<group>s``).
+
+    Ties at the last place stay, and words without a positive score never do. Each task keeps its own
+    best words of a group before the shuffle, so a group's words are never sorted in one place.
+    """
+    n_holding = f"n_{group}s"
+    counts = materialize(word_count_by(df, [group], col))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias(n_holding))
+    n_groups = df.select(F.count_distinct(group)).scalar()
+    scored = materialize(
+        counts.join(spread, "word").withColumn("score", F.col("count") * F.log(n_groups / F.col(n_holding)))
+        .where(F.col("score") > 0).select(group, "word", "count", n_holding, "score"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score")))
+    best = scored.select(group, "score").withColumn("_place", place).where(F.col("_place") <= k)
+    least = best.groupBy(F.col(group).alias("_group")).agg(
+        F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(0.0).alias("_least"))
+    return (scored.join(least, F.col(group).eqNullSafe(F.col("_group")))
+            .where(F.col("score") >= F.col("_least") * (1 - _TIE)).drop("_group", "_least"))
+
+
+def collocations(df: DataFrame, k: int, col: str = "value") -> DataFrame:
+    """The ``k`` pairs of neighbouring words with the highest ``score``: their ``count`` times the
+    logarithm of how many times more often they stand together than by chance.
+
+    Neighbours have only spaces between them. Chance follows from how often each word is a pair's
+    first or second. Ties at the last place stay, and pairs without a positive score never do.
+    """
+    words = df.select(F.filter(space_tokens(col), lambda word: word != "").alias("_words"))
+    pairs = words.where(F.size("_words") > 1).select(F.explode(F.arrays_zip(
+        F.slice("_words", F.lit(1), F.size("_words") - 1).alias("first"),
+        F.slice("_words", F.lit(2), F.size("_words") - 1).alias("second"))).alias("_pair"))
+    counts = materialize(pairs.groupBy(F.col("_pair.first").alias("first"), F.col("_pair.second").alias("second"))
+                         .agg(F.count(F.lit(1)).alias("count")))
+    total = counts.agg(F.sum("count").cast("double")).scalar()
+    single = lambda place: counts.groupBy(place).agg(F.sum("count").alias(f"_{place}"))
+    scored = materialize(
+        counts.join(single("first"), "first").join(single("second"), "second")
+        .withColumn("score", F.col("count") * F.log(F.col("count") * total / F.col("_first") / F.col("_second")))
+        .where(F.col("score") > 0).select("first", "second", "count", "score"))
+    # Each task keeps its own k best scores before they meet.
+    best = scored.select("score").orderBy(F.desc("score")).limit(k)
+    least = best.agg(F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(0.0)).scalar()
+    return scored.where(F.col("score") >= least * (1 - _TIE))
+
+
 # Characters the JVM's Unicode tables hold as unassigned; some are assigned (and
 # printable) in the newer Unicode version Python uses.
 _JVM_UNASSIGNED = r"\p{Cn}"

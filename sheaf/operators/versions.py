@@ -1,8 +1,8 @@
-"""Change feeds: latest version per key and point-in-time snapshots."""
+"""Change feeds: latest version per key, point-in-time snapshots and periods."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,7 +26,11 @@ def as_of(df: DataFrame, key: str, order: str, at) -> DataFrame:
     return latest_per_key(df.where(F.col(order) <= F.lit(at)), key, order)
 
 
-def utc_month(at: Column) -> Column:
-    """The calendar month of a timestamp in UTC, as ``yyyy-MM``, whatever the session's zone."""
-    days = F.floor(F.unix_micros(at) / 86_400_000_000).cast("int")
-    return F.substring(F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string"), 1, 7)
+def validity_periods(versions: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """``versions`` with ``end`` set to the ``start`` of the key's next version, NULL for its last.
+
+    Rows equal in ``key`` and ``start`` are copies, of which one stays.
+    """
+    following = F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    return (versions.withColumn(end, following)
+            .where(F.col(end).isNull() | (F.col(end) != F.col(start))))

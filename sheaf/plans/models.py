@@ -8,11 +8,13 @@ version of an employee falls on the same side on every run.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.keys import hash_bucket
 from sheaf.operators import missing, regression
+from sheaf.operators.profiling import value_at_rank
 from sheaf.session import fresh_path
 from sheaf.sources.files import read_csv
 from sheaf.sources.tables import read_table
@@ -164,6 +166,50 @@ def salary_scores(spark: SparkSession, tables_dir: str, out_uri: str | None = No
     return spark.read.parquet(out_uri)
 
 
+def save_salary_model(spark: SparkSession, tables_dir: str, model_uri: str) -> None:
+    """Fit the salary model on the keyed training split and save it in the new folder ``model_uri``."""
+    train = with_split(complete_rows(spark, tables_dir)).where("is_train")
+    regression.fit_linear(regression.assemble_features(train, FEATURE_COLS), regression.FEATURES,
+                          LABEL).save(model_uri)
+
+
+def estimate_missing_salaries(spark: SparkSession, tables_dir: str, model_uri: str) -> DataFrame:
+    """Estimates of the saved model for staff rows without a Salary; nothing is fitted here.
+
+    Rows that lack Age or Experience get no estimate and are left out.
+    """
+    rows = (read_table(spark, tables_dir, "employees").where(F.col(LABEL).isNull())
+            .dropna(subset=FEATURE_COLS))
+    model = LinearRegressionModel.load(model_uri)
+    return regression.predict(model, regression.assemble_features(rows, FEATURE_COLS)).select(
+        "emp_id", "batch_ts", *FEATURE_COLS, "prediction")
+
+
+def missing_salary_estimates(spark: SparkSession, tables_dir: str, model_uri: str | None = None
+                             ) -> DataFrame:
+    """Fit and save the salary model, then estimate missing salaries with the saved one."""
+    model_uri = model_uri or fresh_path(spark, "salary-model")
+    save_salary_model(spark, tables_dir, model_uri)
+    return estimate_missing_salaries(spark, tables_dir, model_uri)
+
+
+def salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff rows whose Salary lies far from what the model expects for their Age and Experience.
+
+    Far is more than one and a half times the distance between the deviations' quartiles below the
+    first or above the third.
+    """
+    rows = complete_rows(spark, tables_dir)
+    b = regression.model_row(regression.fit_linear(
+        regression.assemble_features(rows, FEATURE_COLS), regression.FEATURES, LABEL))
+    scored = (rows.withColumn("prediction", regression.linear_prediction(b[0], b[1:], FEATURE_COLS))
+              .withColumn("deviation", F.col(LABEL) - F.col("prediction")))
+    first, third = (value_at_rank(scored, "deviation", share) for share in (0.25, 0.75))
+    reach = 1.5 * (third - first)
+    return scored.where((F.col("deviation") < first - reach) | (F.col("deviation") > third + reach)).select(
+        "emp_id", "batch_ts", *FEATURE_COLS, LABEL, "prediction", "deviation")
+
+
 # --- steps of the regression, one job each ---------------------------------------------
 
 def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +252,10 @@ FROM (SELECT avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS s11, var
       FROM ({SAMPLES_SQL}) WHERE is_train)
 """
 TRAIN_TEST_SPLIT_SQL = f"SELECT emp_id, batch_ts, is_train FROM ({SAMPLES_SQL})"
+MISSING_SALARY_ESTIMATES_SQL = f"""
+SELECT emp_id, batch_ts, Age, Experience, b0 + b1 * Age + b2 * Experience AS prediction
+FROM employees, ({OLS_SQL}) WHERE Salary IS NULL AND Age IS NOT NULL AND Experience IS NOT NULL
+"""
 LINREG_FIT_SQL = f"SELECT b0, b1, b2 FROM ({OLS_SQL})"
 SCORED_SQL = (f"SELECT s.emp_id, s.batch_ts, s.y AS Salary, b0 + b1 * x1 + b2 * x2 AS prediction "
               f"FROM ({SAMPLES_SQL}) s, ({OLS_SQL}) o WHERE NOT is_train")
@@ -284,6 +334,15 @@ SALARY_REGRESSION_IMPUTED_SQL = _keyed_regression_sql(_samples_sql(
 LINREG_FIT_ITERATIVE_SQL = (f"SELECT b0, b1, b2, n AS n_rows "
                             f"FROM ({_coef_sql(_moments_sql(_samples_sql()))})")
 
+SALARY_OUTLIERS_SQL = f"""
+WITH d AS (SELECT e.emp_id, e.batch_ts, Age, Experience, Salary, b0 + b1 * Age + b2 * Experience AS prediction,
+                  Salary - prediction AS deviation
+           FROM employees e, ({LINREG_FIT_ITERATIVE_SQL})
+           WHERE Age IS NOT NULL AND Experience IS NOT NULL AND Salary IS NOT NULL),
+q AS (SELECT quantile_disc(deviation, 0.25) AS q1, quantile_disc(deviation, 0.75) AS q3 FROM d)
+SELECT d.* FROM d, q WHERE deviation < q1 - 1.5 * (q3 - q1) OR deviation > q3 + 1.5 * (q3 - q1)
+"""
+
 _DEPT_ROWS_SQL = ("SELECT Dept, Age AS x1, Experience AS x2, Salary AS y FROM employees "
                   "WHERE Age IS NOT NULL AND Experience IS NOT NULL AND Salary IS NOT NULL "
                   "AND Dept IS NOT NULL")

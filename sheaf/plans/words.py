@@ -6,13 +6,16 @@ case, tabs, no-break spaces and punctuation stay inside tokens.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheaf.operators import text
-from sheaf.operators.versions import utc_month
 from sheaf.session import fresh_path, materialize
 from sheaf.sources.files import guard_output, read_lines, write_text
+from sheaf.sources.parts import PARTS, merge_parts, read_parts, with_part
 from sheaf.sources.tables import read_table
 
 # Share of all tokens a word must reach to count as frequent.
@@ -137,22 +140,87 @@ GROUP BY word
 """
 
 
+# Arrival time that separates the first batch of merged word counts from the second.
+MERGE_CUT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+_SAVED_COUNTS = StructType().add("word", "string").add("count", "long").add("until", "timestamp")
+
+
+def merge_word_counts(spark: SparkSession, lines: DataFrame, table_uri: str) -> None:
+    """Add the word counts of newly arrived ``lines (value, ingested_at)`` to the saved table.
+
+    Every part of the table records, in a row without a word, up to which arrival time its counts
+    reach. The record is written together with the counts, and only later lines are added. Lines that
+    have been applied therefore change nothing, also after a merge that stopped half-way.
+    """
+    last = lines.agg(F.max("ingested_at")).first()[0]
+    if last is None:
+        return
+    saved = read_parts(spark, table_uri, _SAVED_COUNTS)
+    reached = saved.where(F.col("word").isNull()).select("part", "until")
+    tokens = with_part(text.tokenize(lines, "value", keep=["ingested_at"]), "word")
+    fresh = (tokens.join(F.broadcast(reached), "part", "left")  # one row per part
+             .where(F.col("until").isNull() | (F.col("ingested_at") > F.col("until")))
+             .groupBy("part", "word").agg(F.count(F.lit(1)).alias("count")))
+    records = spark.range(PARTS).select(
+        F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("count"),
+        F.lit(last).alias("until"), F.col("id").cast("int").alias("part"))
+    batch = records.unionByName(fresh.withColumn("until", F.lit(None).cast("timestamp")))
+    merge_parts(spark, table_uri, batch, lambda rows: rows.groupBy("part", "word").agg(
+        F.sum("count").alias("count"), F.max("until").alias("until")))
+
+
 def merged_word_counts(spark: SparkSession, tables_dir: str, table_uri: str | None = None
                        ) -> DataFrame:
-    """Word counts kept per UTC month of arrival and summed over all months.
+    """Word counts of the lines that arrived before 1 July 2026, saved, then those of later lines
+    merged in; returns the saved table, one row per word.
 
-    Each month is a batch with a fixed range and a folder of its own. Running the job again
-    replaces the folders of the months that the corpus holds, so lines that arrived since are
-    counted and none is counted twice.
+    Run again with the same ``table_uri`` it adds the lines that arrived since and nothing else.
     """
     table_uri = table_uri or fresh_path(spark, "word-counts")
-    lines = corpus(spark, tables_dir).withColumn("month", utc_month(F.col("ingested_at")))
-    counts = (text.tokenize(lines, "value", keep=["month"]).groupBy("month", "word")
-              .agg(F.count(F.lit(1)).alias("count")))
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_uri))
-    kept = spark.read.schema("word string, count long").parquet(table_uri)
-    return kept.groupBy("word").agg(F.sum("count").alias("count"))
+    lines, arrived = corpus(spark, tables_dir), F.col("ingested_at")
+    for batch in (lines.where(arrived < MERGE_CUT), lines.where(arrived >= MERGE_CUT)):
+        merge_word_counts(spark, batch, table_uri)
+    return read_parts(spark, table_uri, _SAVED_COUNTS).where("word is not null").select("word", "count")
+
+
+# Words reported per source, and neighbouring pairs reported for the whole corpus.
+KEYWORDS = 10
+COLLOCATIONS = 100
+
+
+def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best characterise each source: frequent there, rare in other sources."""
+    return text.keywords(corpus(spark, tables_dir), "source", KEYWORDS, "value")
+
+
+SOURCE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT source, word, count(*) AS count FROM ({_TOKENS_SQL}) GROUP BY source, word),
+s AS (SELECT source, word, count, count(*) OVER (PARTITION BY word) AS n_sources,
+             count * ln((SELECT count(DISTINCT source) FROM corpus_lines) / n_sources) AS score FROM c),
+r AS (SELECT *, nth_value(score, {KEYWORDS}) OVER (
+          PARTITION BY source ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS least
+      FROM s WHERE score > 0)
+SELECT source, word, count, n_sources, score FROM r WHERE least IS NULL OR score >= least * (1 - 1e-9)
+"""
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 pairs of neighbouring words that stand together most notably more often than their own
+    frequencies suggest."""
+    return text.collocations(corpus(spark, tables_dir), COLLOCATIONS, "value")
+
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH w AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS w FROM corpus_lines),
+p AS (SELECT w[i] AS first, w[i + 1] AS second FROM w, range(1, len(w)) t(i)),
+c AS (SELECT first, second, count(*) AS count FROM p GROUP BY first, second),
+s AS (SELECT *, count * ln(count::DOUBLE * sum(count) OVER ()
+                           / (sum(count) OVER (PARTITION BY first) * sum(count) OVER (PARTITION BY second))) AS score
+      FROM c)
+SELECT first, second, count, score FROM s
+WHERE score > 0 AND score >= coalesce((SELECT score FROM s WHERE score > 0 ORDER BY score DESC
+                                       LIMIT 1 OFFSET {COLLOCATIONS - 1}), 0) * (1 - 1e-9)
+"""
 
 
 def saved_count_lines(spark: SparkSession, tables_dir: str, out_uri: str | None = None

@@ -26,8 +26,8 @@ def test_current_headcount_matches_sql(spark, odd_dir):
                 changes.CURRENT_HEADCOUNT_SQL)
 
 
-def test_monthly_upserts_match_sql(spark, odd_dir):
-    assert_same(changes.upsert_monthly_batches(spark, odd_dir), duck(odd_dir),
+def test_upserts_match_sql(spark, odd_dir):
+    assert_same(changes.upsert_change_batches(spark, odd_dir), duck(odd_dir),
                 changes.CURRENT_STAFF_SQL)
 
 
@@ -55,7 +55,7 @@ def _write_table(df, folder, name):
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
 
-def test_monthly_upserts_take_in_late_growth_in_any_zone(spark):
+def test_upserts_take_in_late_growth_in_any_zone(spark):
     folder = tempfile.mkdtemp(prefix="feed-")
     at = lambda day, hour: dt.datetime(2026, 12, day, hour, tzinfo=dt.timezone.utc)
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -63,7 +63,7 @@ def test_monthly_upserts_take_in_late_growth_in_any_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
         rows = [(1, 10, at(1, 3)), (2, 20, at(4, 1))]
         _write_table(spark.createDataFrame(rows, STAFF_CHANGES), folder, "employees")
-        run = lambda: {(r.emp_id, r.Salary) for r in changes.upsert_monthly_batches(
+        run = lambda: {(r.emp_id, r.Salary) for r in changes.upsert_change_batches(
             spark, folder, f"{folder}/current").collect()}
         assert run() == run() == {(1, 10), (2, 20)}
         rows += [(2, 25, at(9, 1)), (3, 30, at(8, 1))]
