@@ -69,3 +69,23 @@ def level_name(level: Column) -> Column:
     """Type name for a level from :func:`type_level`; no values at all reads as string."""
     names = F.array(*[F.lit(n) for n in TYPE_LEVELS])
     return F.coalesce(F.element_at(names, level + 1), F.lit("string"))
+
+
+# Types that reading with inference tries, in this order, with what a value of each looks like.
+INFERRED_TYPES = {
+    "int": r"^[-+]?[0-9]+$",
+    "bigint": r"^[-+]?[0-9]+$",
+    "decimal": r"^[-+]?[0-9]{1,38}$",
+    "double": r"^\s*[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?[dDfF]?|NaN|Inf|Infinity)\s*$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[-+][0-9]{2}:?[0-9]{2})?$",
+    "boolean": r"(?i)^(true|false)$",
+}
+# Types whose values must also be in range or exist in the calendar.
+_CHECKED = ("int", "bigint", "date", "timestamp")
+
+
+def fits_type(value: Column, name: str) -> Column:
+    """True when ``value`` reads as the type ``name`` of :data:`INFERRED_TYPES`."""
+    looks = value.rlike(INFERRED_TYPES[name])
+    return looks & value.try_cast(name).isNotNull() if name in _CHECKED else looks

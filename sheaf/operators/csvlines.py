@@ -53,8 +53,33 @@ def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         *[F.when(F.col("status") == VALID, expr).alias(name) for name, expr in typed])
 
 
-def inferred_types(lines: DataFrame, by_file: bool) -> DataFrame:
-    """Column types that header-and-inference reading gives, per file or over all files.
+def schema_of_files(lines: DataFrame) -> DataFrame:
+    """Column types that reading all files together with header and inference gives.
+
+    For each header column: ``pos`` (1-based), ``name`` and ``dtype``, the first of int, bigint,
+    ``decimal(p,0)``, double, date, timestamp and boolean that fits every value, else string. Blank
+    lines and lines equal to a header don't count, fields beyond the header are ignored, and a column
+    without values is string. Only one row per column and task is shuffled.
+    """
+    headers = lines.where(F.col("line_no") == 1)
+    names = (headers.select(F.posexplode(cf.field_values(F.col("line"))).alias("pos", "name"))
+             .groupBy("pos").agg(F.min("name").alias("name")))
+    values = (lines.where((F.col("line_no") > 1) & (F.trim("line") != ""))
+              .join(headers.select("line").distinct(), "line", "left_anti")
+              .select(F.posexplode(cf.field_values(F.col("line"))).alias("pos", "v"))
+              .where(F.col("v").isNotNull()))
+    fits = values.groupBy("pos").agg(
+        F.max(F.length(F.regexp_replace("v", "^[-+]", ""))).alias("digits"),
+        *[F.bool_and(cf.fits_type(F.col("v"), name)).alias(name) for name in cf.INFERRED_TYPES])
+    dtype = F.coalesce(*[
+        F.when(F.col(name), F.format_string("decimal(%d,0)", "digits") if name == "decimal" else F.lit(name))
+        for name in cf.INFERRED_TYPES], F.lit("string"))
+    return names.join(fits, "pos", "left").select(
+        (F.col("pos") + 1).cast("int").alias("pos"), "name", dtype.alias("dtype"))
+
+
+def types_by_file(lines: DataFrame) -> DataFrame:
+    """Per file and header column, the type that fits the file's own values.
 
     For each header column: ``pos`` (1-based), ``name`` from the header and ``dtype``:
     ``int`` if every non-empty value is an optional minus and digits within 32 bits,
@@ -62,7 +87,7 @@ def inferred_types(lines: DataFrame, by_file: bool) -> DataFrame:
     numbers (spaces around allowed), else ``string``; a column without values is string.
     Values are judged per cell and only the widest level per column is shuffled.
     """
-    keys = ["path", "pos"] if by_file else ["pos"]
+    keys = ["path", "pos"]
     header = (lines.where(F.col("line_no") == 1)
                    .select("path", F.posexplode(cf.field_values(F.col("line"))).alias("p", "name"))
                    .select("path", (F.col("p") + 1).cast("int").alias("pos"), "name"))
@@ -71,8 +96,6 @@ def inferred_types(lines: DataFrame, by_file: bool) -> DataFrame:
                   .where(F.col("v").isNotNull())
                   .select("path", (F.col("p") + 1).cast("int").alias("pos"),
                           cf.type_level(F.col("v")).alias("level")))
-    if not by_file:
-        header = header.groupBy("pos").agg(F.min("name").alias("name"))
     levels = cells.groupBy(*keys).agg(F.max("level").alias("level"))
     return (header.join(levels, keys, "left")
                   .select(*keys, "name", cf.level_name(F.col("level")).alias("dtype")))

@@ -127,41 +127,65 @@ def _moment_columns(features: Sequence[str], label: str) -> list[Column]:
     return cols
 
 
+def _solve(moments: Sequence[float], k: int) -> list[float] | None:
+    """Intercept and coefficients from one group's moments; None if the design lacks full rank."""
+    m = np.asarray(moments, dtype=float)
+    means, mean_y, cov, cxy = _unpack(m, k)
+    scale = np.sqrt(np.diag(cov))
+    if not np.all(np.isfinite(cov)) or np.any(scale <= 0):
+        return None
+    if np.linalg.eigvalsh(cov / np.outer(scale, scale)).min() <= 1e-10:
+        return None
+    b = np.linalg.solve(cov, cxy)
+    return [float(mean_y - b @ means), *map(float, b)]
+
+
+def _unpack(m: np.ndarray, k: int) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """Feature means, label mean, feature covariances and label covariances of a moments row."""
+    cov = np.empty((k, k))
+    upper = np.triu_indices(k)
+    cov[upper] = cov.T[upper] = m[2 + k:2 + k + len(upper[0])]
+    return m[1:1 + k], m[1 + k], cov, m[2 + k + len(upper[0]):]
+
+
+def _pooled(rows: Sequence[Sequence[float]], k: int) -> np.ndarray:
+    """The moments of several groups taken together."""
+    parts = np.asarray(rows, dtype=float)
+    share = parts[:, 0] / parts[:, 0].sum()
+    pooled = share @ parts  # means, and covariances within the groups
+    apart = parts[:, 1:2 + k] - pooled[1:2 + k]
+    between = (apart * share[:, None]).T @ apart
+    pooled[0] = parts[:, 0].sum()
+    pooled[2 + k:] += np.r_[between[:k, :k][np.triu_indices(k)], between[:k, k]]
+    return pooled
+
+
 def _solver(k: int):
-    @F.pandas_udf(T.StructType([
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("coef", T.ArrayType(T.DoubleType())),
-    ]))
-    def solve(moments: pd.Series) -> pd.DataFrame:
-        ok, coefs = [], []
-        for m in moments:
-            m = np.asarray(m, dtype=float)
-            means = m[1:1 + k]
-            mean_y = m[1 + k]
-            cov = np.empty((k, k))
-            pos = 2 + k
-            for i in range(k):
-                for j in range(i, k):
-                    cov[i, j] = cov[j, i] = m[pos]
-                    pos += 1
-            cxy = m[pos:pos + k]
-            scale = np.sqrt(np.diag(cov))
-            if not np.all(np.isfinite(cov)) or np.any(scale <= 0):
-                ok.append(False)
-                coefs.append(None)
-                continue
-            corr = cov / np.outer(scale, scale)
-            if np.linalg.eigvalsh(corr).min() <= 1e-10:
-                ok.append(False)
-                coefs.append(None)
-                continue
-            b = np.linalg.solve(cov, cxy)
-            coefs.append([float(mean_y - b @ means), *map(float, b)])
-            ok.append(True)
-        return pd.DataFrame({"ok": ok, "coef": coefs})
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def solve(moments: pd.Series) -> pd.Series:
+        return pd.Series([_solve(m, k) for m in moments], dtype=object)
     return solve
 
 
+def ols_without_group(df: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
+    """For every group the least-squares model of all rows outside it, as in cross-validation.
+
+    Output: ``key``, ``n_rows`` and ``b0 .. bk``, for few groups: their moments, one row each, are
+    pooled on the driver.
+    """
+    k = len(features)
+    groups = df.groupBy(key).agg(F.array(*_moment_columns(features, label)).alias("_m")).collect()
+    models = []
+    for group in groups:
+        rest = [other._m for other in groups if other is not group]
+        pooled = _pooled(rest, k) if rest else None
+        coefficients = _solve(pooled, k) if rest else None
+        if coefficients:
+            models.append((group[key], int(pooled[0]), *coefficients))
+    return df.sparkSession.createDataFrame(models, ", ".join(
+        [f"{key} {dict(df.dtypes)[key]}", "n_rows bigint", *(f"b{i} double" for i in range(k + 1))]))
+
+
 def ols_by_group(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
                  min_rows: int | None = None) -> DataFrame:
     """One least-squares model ``label ~ b0 + sum(b_i * feature_i)`` per group.
@@ -175,9 +199,9 @@ def ols_by_group(df: DataFrame, keys: Sequence[str], features: Sequence[str], la
     min_rows = k + 1 if min_rows is None else min_rows
     stats = df.groupBy(*keys).agg(F.array(*_moment_columns(features, label)).alias("_m"))
     stats = stats.where(F.col("_m")[0] >= min_rows)
-    solved = stats.withColumn("_fit", _solver(k)("_m")).where(F.col("_fit.ok"))
+    solved = stats.withColumn("_coef", _solver(k)("_m")).where(F.col("_coef").isNotNull())
     return materialize(solved.select(*keys, F.col("_m")[0].cast("bigint").alias("n_rows"),
-                                     *[F.col("_fit.coef")[i].alias(f"b{i}") for i in range(k + 1)]))
+                                     *[F.col("_coef")[i].alias(f"b{i}") for i in range(k + 1)]))
 
 
 def score_by_group(df: DataFrame, models: DataFrame, keys: Sequence[str],

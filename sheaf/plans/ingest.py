@@ -30,7 +30,7 @@ STAFF_FIELDS = [f.name for f in STAFF_CSV_SCHEMA.fields]
 def schema_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file and header column: the type inference gives for that file alone."""
     lines = read_table(spark, tables_dir, "staff_csv_lines")
-    return csvlines.inferred_types(lines, by_file=True)
+    return csvlines.types_by_file(lines)
 
 
 # DuckDB: each line's field values (quotes removed, empty as NULL), with positions.
@@ -57,26 +57,37 @@ SELECT h.path, h.pos, h.name,
        coalesce(['int', 'bigint', 'double', 'string'][l.level + 1], 'string') AS dtype
 FROM h LEFT JOIN l USING (path, pos)
 """
-SCHEMA_REPORT_SQL = f"""
+SCHEMA_REPORT_SQL = rf"""
 WITH c AS ({_CELLS_SQL}),
 h AS (SELECT pos, min(v) AS name FROM c WHERE line_no = 1 GROUP BY pos),
-l AS (SELECT pos, max({_LEVEL_SQL}) AS level FROM c WHERE line_no > 1 AND v IS NOT NULL GROUP BY pos)
-SELECT h.pos, h.name, coalesce(['int', 'bigint', 'double', 'string'][l.level + 1], 'string') AS dtype
-FROM h LEFT JOIN l USING (pos)
+b AS (SELECT c.pos, c.v FROM c JOIN staff_csv_lines l USING (path, line_no)
+      WHERE line_no > 1 AND v IS NOT NULL AND trim(line) <> ''
+        AND line NOT IN (SELECT line FROM staff_csv_lines WHERE line_no = 1)),
+t AS (SELECT pos, bool_and(regexp_full_match(v, '[-+]?[0-9]+')) AS whole, max(len(ltrim(v, '+-'))) AS digits,
+             bool_and(TRY_CAST(v AS INTEGER) IS NOT NULL) AS i, bool_and(TRY_CAST(v AS BIGINT) IS NOT NULL) AS l,
+             bool_and(regexp_full_match(v, '\s*[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?[dDfF]?|NaN|Inf|Infinity)\s*')) AS d,
+             bool_and(regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(v AS DATE) IS NOT NULL) AS day,
+             bool_and(regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:.*') AND TRY_CAST(v AS TIMESTAMPTZ) IS NOT NULL) AS ts,
+             bool_and(lower(v) IN ('true', 'false')) AS b
+      FROM b GROUP BY pos)
+SELECT pos, name, CASE WHEN whole AND i THEN 'int' WHEN whole AND l THEN 'bigint'
+                       WHEN whole AND digits <= 38 THEN 'decimal(' || digits || ',0)' WHEN d THEN 'double'
+                       WHEN day THEN 'date' WHEN ts THEN 'timestamp' WHEN b THEN 'boolean' ELSE 'string' END AS dtype
+FROM h LEFT JOIN t USING (pos)
 """
 
 
 def schema_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Types that inference gives over all landed files together, from the line table."""
     lines = read_table(spark, tables_dir, "staff_csv_lines")
-    return csvlines.inferred_types(lines, by_file=False)
+    return csvlines.schema_of_files(lines)
 
 
 def infer_schema_report(spark: SparkSession, landing_uri: str) -> DataFrame:
-    """The columns of every CSV file below ``landing_uri`` together and the narrowest of int,
-    bigint, double and string that reads all values of each."""
+    """The columns of every CSV file below ``landing_uri`` together, with the type that reading them
+    with inference gives each."""
     lines = read_numbered_lines(spark, landing_uri, root=landing_uri, glob="*.csv")
-    return csvlines.inferred_types(lines, by_file=False)
+    return csvlines.schema_of_files(lines)
 
 
 class IngestResult:

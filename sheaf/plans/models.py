@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.keys import hash_bucket
 from sheaf.operators import missing, regression
 from sheaf.operators.profiling import value_at_rank
-from sheaf.session import fresh_path
+from sheaf.session import fresh_path, materialize
 from sheaf.sources.files import read_csv
 from sheaf.sources.tables import read_table
 
@@ -90,7 +90,9 @@ def regress(spark: SparkSession, uri: str, features: list[str] | None = None,
     least squares, saves the test predictions and returns one metrics row.
     """
     features = list(features or FEATURE_COLS)
-    rows = read_csv(spark, uri).dropna(subset=[*features, label])
+    # Stored, so that the text is parsed once after the types are known.
+    rows = materialize(read_csv(spark, uri).dropna(subset=[*features, label])
+                       .select(*dict.fromkeys([*([key] if key else []), *features, label])))
     train, test = regression.split(rows, weights, seed, key)
     return fit_and_score(spark, train, test,
                          predictions_uri or fresh_path(spark, "predictions"), features, label)
@@ -131,22 +133,18 @@ def salary_models_by_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold cross-validated errors, folds fixed by a hash of ``emp_id``.
 
-    Each row feeds the training statistics of the four folds it is not in (a fixed
-    four-fold expansion before a map-side aggregation), so all five models come from one
-    aggregation pass; each fold's rows are then scored by its model.
+    Means and co-moments are aggregated per fold in one pass; those of the other four folds together
+    give each fold's model, so no row is copied. Each fold's rows are then scored by its model.
     """
     rows = complete_rows(spark, tables_dir).withColumn(
         "fold", hash_bucket("emp_id", SPLIT_SEED, FOLDS).cast("int"))
-    all_folds = F.array(*[F.lit(k) for k in range(FOLDS)])
-    train = rows.withColumn("model_fold", F.explode(F.array_remove(all_folds, F.col("fold"))))
-    models = regression.ols_by_group(train, ["model_fold"], FEATURE_COLS, LABEL, min_rows=1)
-    models = models.withColumnRenamed("model_fold", "fold").withColumnRenamed("n_rows", "n_train")
-    scored = regression.score_by_group(rows, models.drop("n_train"), ["fold"], FEATURE_COLS)
+    models = regression.ols_without_group(rows, "fold", FEATURE_COLS, LABEL)
+    scored = regression.score_by_group(rows, models, ["fold"], FEATURE_COLS)
     err = F.col(LABEL) - F.col("prediction")
     errors = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"),
                                         F.avg(F.abs(err)).alias("mae"),
                                         F.avg(err * err).alias("mse"))
-    return errors.join(models.select("fold", "n_train"), "fold").select(
+    return errors.join(models.select("fold", F.col("n_rows").alias("n_train")), "fold").select(
         "fold", "n_train", "n_test", "mae", "mse")
 
 

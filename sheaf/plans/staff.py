@@ -117,6 +117,11 @@ def nest_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
         "Name", "Age", "Dept", "Financials")
 
 
+NEST_STRUCT_SQL = """
+SELECT Name, Age, Dept, {'Salary': Salary, 'RevSalary': Salary * 1.1::DOUBLE} AS Financials FROM employees
+"""
+
+
 # --- filters ----------------------------------------------------------------------------
 
 def salary_at_most_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["employees", "departments", "staff_csv_lines", "corpus_lines"]
+TABLES = ["employees", "departments", "staff_csv_lines", "corpus_lines", "feed_lines"]
 
 
 def data_root() -> str:

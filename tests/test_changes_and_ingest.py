@@ -11,8 +11,8 @@ from sheaf.operators import csvlines
 from sheaf.operators.versions import latest_per_key
 from sheaf.plans import changes, ingest, words
 from sheaf.sources.changelog import ChangeLog
-from sheaf.sources.files import read_numbered_lines
-from tests.conftest import assert_same, duck, rows_of_spark, same_rows
+from sheaf.sources.files import read_csv, read_numbered_lines
+from tests.conftest import assert_same, duck
 
 
 def test_current_and_as_of_match_sql(spark, small_dir, odd_dir):
@@ -143,21 +143,30 @@ def test_inferred_types_match_sql(spark, small_dir, odd_dir):
         assert_same(ingest.schema_from_lines(spark, tables), duck(tables), ingest.SCHEMA_REPORT_SQL)
 
 
-def test_spark_inference_agrees_with_rules(spark):
+# Made-up columns: their values in one file, then in another, and the type of both together.
+COLUMNS = [
+    (["1", "-3"], ["007", "+5"], "int"), (["2147483648", "5"], ["", "1"], "bigint"),
+    (["12345678901234567890", "1"], ["-3", '""'], "decimal(20,0)"), (["4.5", " 42"], ["1e3", "7"], "double"),
+    (["1d", "2.5f"], ["NaN", "Infinity"], "double"), (["9" * 39, "1"], ["2", "3"], "double"),
+    (["2026-02-28", ""], ["2024-02-29", "2026-01-01"], "date"),
+    (["2026-02-28T10:00:00", ""], ["2026-01-01T00:00:00.5Z", ""], "timestamp"),
+    (["true", "FALSE"], ["", "False"], "boolean"), (["", '""'], ["", ""], "string"),
+    (["1", "x"], ["2", "3"], "string"), (["1", "2"], ["2026-01-01", "3"], "string"), (["true", "1"], ["2", "3"], "string"),
+]
+
+
+def test_schema_report_agrees_with_spark_inference(spark):
     root = tempfile.mkdtemp(prefix="infer-")
-    files = {"a.csv": "A,B,C,D,E\n1,2147483648,4.5,x,\n-3,5, 42,7,\n",
-             "b.csv": "A,B,C,D,E\n007,,1e3,8,\n"}
-    rows = []
-    for name, content in files.items():
-        with open(f"{root}/{name}", "w") as fh:
-            fh.write(content)
-        rows += [(name, i + 1, line) for i, line in enumerate(content.rstrip("\n").split("\n"))]
-    lines = spark.createDataFrame(rows, "path string, line_no int, line string")
-    by_rules = rows_of_spark(csvlines.inferred_types(lines, by_file=False))
-    by_spark = rows_of_spark(ingest.infer_schema_report(spark, root))
-    assert same_rows(by_rules, by_spark)
-    assert sorted(by_rules) == [(1, "A", "int"), (2, "B", "bigint"), (3, "C", "double"),
-                                (4, "D", "string"), (5, "E", "string")]
+    header = ",".join(f"C{i}" for i in range(len(COLUMNS)))
+    for file in (0, 1):
+        rows = [",".join(column[file][row] for column in COLUMNS) for row in (0, 1)]
+        with open(f"{root}/{file}.csv", "w") as out:
+            # A blank line, a repeated header, a short row and one with a field too many.
+            out.write("\n".join([header, rows[0], "", "  ", header, "5", rows[1] + ",extra"]) + "\n")
+    found = [(r.name, r.dtype) for r in ingest.infer_schema_report(spark, root).orderBy("pos").collect()]
+    assert found == [(f"C{i}", dtype) for i, (_, _, dtype) in enumerate(COLUMNS)]
+    # Spark drops repeated headers only while it infers the types.
+    assert found == [*read_csv(spark, root).dtypes]
 
 
 def test_ingest_files_end_to_end(spark):

@@ -34,6 +34,17 @@ def test_collinear_group_is_left_out(spark):
     assert [r.g for r in regression.ols_by_group(df, ["g"], ["x1", "x2"], "y").collect()] == ["b"]
 
 
+def test_models_without_a_group_equal_fits_of_the_rest(spark):
+    rows = [(i % 3, x1, x2, y + i % 2) for i, (x1, x2, y) in enumerate(POINTS + [(9.0, 1.0, 2.0), (3.0, 8.0, 1.0)])]
+    df = spark.createDataFrame(rows, "g int, x1 double, x2 double, y double")
+    found = {r.g: r for r in regression.ols_without_group(df, "g", ["x1", "x2"], "y").collect()}
+    for g in range(3):
+        rest = regression.assemble_features(df.where(F.col("g") != g), ["x1", "x2"])
+        expected = regression.model_row(regression.fit_linear(rest, "features", "y"))
+        assert found[g].n_rows == 6 and tuple(found[g])[2:] == pytest.approx(expected, abs=1e-6)
+    assert regression.ols_without_group(df.where("g = 0"), "g", ["x1", "x2"], "y").count() == 0
+
+
 def test_missing_feature_is_an_error(spark):
     df = spark.createDataFrame([(1.0, None, 2.0)], "x1 double, x2 double, y double")
     with pytest.raises(Exception):

@@ -13,6 +13,7 @@ CASES = [
     (staff.revised_salary, staff.DERIVE_SCALE_SQL),
     (staff.drop_experience, staff.DROP_COLUMN_SQL),
     (staff.rename_experience, staff.RENAME_COLUMN_SQL),
+    (staff.nest_financials, staff.NEST_STRUCT_SQL),
     (staff.salary_at_most_sql, staff.FILTER_SQL_SQL),
     (staff.names_ages_at_most, staff.FILTER_PROJECT_SQL),
     (staff.low_salary_over_thirty, staff.FILTER_AND_SQL),
@@ -44,6 +45,13 @@ def test_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+def test_preview_shows_rows_of_the_table(spark, odd_dir):
+    table = spark.read.parquet(f"{odd_dir}/employees.parquet")
+    shown = staff.preview_staff(spark, odd_dir)
+    assert shown.columns == table.columns and shown.count() == 20
+    assert shown.exceptAll(table).count() == 0
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_describe_matches_sql_numerically(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
