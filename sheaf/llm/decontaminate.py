@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Edits allowed per character of an item.
 ERROR_RATE = 0.08
-# Shorter items are too common to prove a leak.
+# Shorter items are found only as whole words without an edit: a few edits would make other texts of them.
 MIN_CHARS = 40
 # Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
@@ -41,9 +41,11 @@ class ItemSearch:
         self.items, pieces = [], defaultdict(list)
         for item_id, text in items:
             text = normalized(text)
-            if len(text) < min_chars:
+            if not text:
                 continue
             budget, masks = int(len(text) * error_rate), defaultdict(int)
+            if len(text) < min_chars:
+                text, budget = f" {text} ", 0  # texts have one space before and after every word
             for i, char in enumerate(text):
                 masks[char] |= 1 << i
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -58,8 +60,8 @@ class ItemSearch:
 
     def matches(self, text: str | None) -> list[tuple[int, int]]:
         """``(item_id, distance)`` of every item in ``text``, at its closest occurrence."""
-        text, hits = normalized(text), defaultdict(list)
-        if not self.items or not text:
+        text, hits = f" {normalized(text)} ", defaultdict(list)
+        if not self.items or text.isspace():
             return []
         for end, places in self.pieces.iter(text):
             for item, piece_end in places:
@@ -130,8 +132,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     ignoring case, punctuation and white space, with up to ``error_rate`` edits a character.
     The benchmark is the query set: it is taken in blocks of about ``block_chars``, one pass
     over the documents each, so its size is never bound by memory. NULL or empty texts hold
-    nothing; items under ``min_chars`` characters match nothing; repeated document rows each
-    give their rows; a document without a leak gives none.
+    nothing; items under ``min_chars`` characters match only as whole words without an edit, empty
+    ones never; repeated document rows each give their rows; a document without a leak gives none.
     """
     schema = (f"doc_id {dict(documents.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, "
               "distance int")

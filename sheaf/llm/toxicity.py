@@ -11,9 +11,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Labelled documents that a model is trained on, at most, and how many of them are toxic.
-TRAIN_DOCS, TRAIN_TOXIC = 6_000, 2_000
+# Labelled documents that a model is trained on, at most, how many of them are toxic, and the bytes of
+# text they may have together.
+TRAIN_DOCS, TRAIN_TOXIC, TRAIN_BYTES = 6_000, 2_000, 64 << 20
 LANDMARKS = 300
+# Words that a model is trained on, at most: of those that only toxic texts have, the most frequent; of
+# clean texts, the most frequent, others at random, and in each round those most like toxic ones.
+TOXIC_WORDS, COMMON_WORDS, OTHER_WORDS, HARD_WORDS = 3_000, 4_000, 8_000, 6_000
 REJECT_SCORE = 0.7
 # Trainings in a row, and the cost of a word on the wrong side.
 ROUNDS, COST = 4, 4.0
@@ -24,6 +28,9 @@ SPAN, DECAY = 6, 0.5
 _STEPS = [(j, k, DECAY ** (k + 1)) for k in range(2, SPAN) for j in range(1, k)]
 _SIGNS = 32
 
+# Runs of more letters are read in overlapping stretches, as words may hide in them.
+LONGEST, STRETCH, STEP = 48, 24, 12
+
 # Signs written in place of letters.
 _LOOKS_LIKE = str.maketrans("013457@$!", "oieastasi")
 _SPACED = re.compile(r"(?<!\S)(?:\w\s){2,}\w(?!\S)")
@@ -34,7 +41,8 @@ def words_of(text: str | None) -> set[str]:
     """The distinct words of a text, lower-case, as a reader sees them.
 
     Signs inside a word go, signs that stand for letters become them, and single letters set
-    apart by spaces join into a word.
+    apart by spaces join into a word. Of a run of more than LONGEST letters, which no word has,
+    overlapping stretches count as words, so that what stands anywhere in it is seen.
     """
     text = (text or "").lower()
     text = _SPACED.sub(lambda m: "".join(m[0].split()), text)
@@ -44,6 +52,9 @@ def words_of(text: str | None) -> set[str]:
     for word in odd:
         parts = _LETTERS.findall(word.strip("!$@.,:;?").translate(_LOOKS_LIKE))
         words.add("".join(parts))
+    runs = [w for w in words if len(w) > LONGEST]
+    words.difference_update(runs)
+    words.update(w[i:i + STRETCH] for w in runs for i in range(0, len(w) - STEP, STEP))
     words.discard("")
     return words
 
@@ -54,7 +65,7 @@ def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     Weights are scaled so that a word's squares sum to 1. The product of two words' weights,
     equal subsequences matched, is their kernel value.
     """
-    texts = [f"^{w[:60]}$".encode("utf-16-le") for w in words]
+    texts = [f"^{w}$".encode("utf-16-le") for w in words]
     sizes = np.array([len(t) // 2 for t in texts])
     units = np.frombuffer(b"".join(texts), np.uint16)
     code = np.where((units >= 97) & (units <= 122), units - 96,
@@ -142,7 +153,8 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
     machine is first trained with the words that toxic texts have more often than clean ones,
     then again with each toxic text's worst words, as the machine sees them, against the clean
     words that it takes for toxic. Landmarks are
-    words drawn from both kinds. Every fourth text is kept from the machine, and the chances
+    words drawn from both kinds. How many words of each kind a machine learns from is bounded by the
+    constants above; scoring has no such bound. Every fourth text is kept from the machine, and the chances
     that scores stand for are fitted there. Without texts of both kinds every text scores 0.
     """
     taught = [(text, label) for i, (text, label) in enumerate(zip(texts, labels)) if i % 4]
@@ -159,7 +171,7 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
     rng = np.random.default_rng(seed)
     suspects = sorted((w for w in in_toxic if w not in in_clean), key=lambda w: (-in_toxic[w], w))
     innocent = sorted(in_clean, key=lambda w: (-in_clean[w], w))
-    rare = [innocent[i] for i in rng.permutation(len(innocent))[:8_000]]
+    rare = [innocent[i] for i in rng.permutation(len(innocent))[:OTHER_WORDS]]
     marks = suspects[:landmarks // 2] + rare[:landmarks // 2]
     word, part, weight = _subsequences(marks)
     mark_rows = np.zeros((len(marks), _SIGNS ** 3), np.float32)
@@ -180,12 +192,12 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
             rows[i:i + 200] = np.add.reduceat(values, starts)
         return np.hstack([rows @ root, np.ones((len(words), 1), np.float32)])
 
-    negatives = list(dict.fromkeys(innocent[:4_000] + rare))
+    negatives = list(dict.fromkeys(innocent[:COMMON_WORDS] + rare))
     rows = mapped(negatives)
     # So many toxic texts, and no clean one, have a word by chance once in 100,000 words.
     telling = np.log(1e-5) / np.log(len(toxic) / (len(toxic) + n_clean))
     certain = {w: in_toxic[w] for w in suspects if in_toxic[w] >= telling}
-    picked = {w: in_toxic[w] for w in suspects[:3_000]}
+    picked = {w: in_toxic[w] for w in suspects[:TOXIC_WORDS]}
     for turn in range(ROUNDS):
         positives = sorted(picked)
         signs = np.r_[np.ones(len(positives)), -np.ones(len(negatives))]
@@ -204,7 +216,7 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
                 picked.update(w for w, s in zip(own, scores) if s >= least)
         scores = model.word_scores(innocent)
         known = set(negatives)
-        hard = [innocent[i] for i in np.argsort(-scores, kind="stable")[:6_000] if scores[i] > -1]
+        hard = [innocent[i] for i in np.argsort(-scores, kind="stable")[:HARD_WORDS] if scores[i] > -1]
         hard = [w for w in hard if w not in known]
         if hard:
             negatives, rows = negatives + hard, np.vstack([rows, mapped(hard)])
@@ -218,12 +230,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS,
-                    train_toxic: int = TRAIN_TOXIC) -> ToxicWords:
+                    train_toxic: int = TRAIN_TOXIC, train_bytes: int = TRAIN_BYTES) -> ToxicWords:
     """Train on a bounded sample of ``labels (doc_id, toxic)`` outside the held-out third.
 
     At most ``train_docs`` documents, of them at most ``train_toxic`` toxic, are taken in the
-    order of a hash of their ids, so the same tables give the same model. Rows with a NULL id
-    or label are left out.
+    order of a hash of their ids, so the same tables give the same model. Those that would bring
+    their texts to more than ``train_bytes`` bytes are passed over. Rows with a NULL id or label are
+    left out. One task trains; only the finished model, of fixed size, comes to the driver.
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()
                           & ~held_out(F.col("doc_id")))
@@ -234,9 +247,25 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, train_docs: int = T
     sample = parts[0].unionByName(parts[1])
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
-            .select("text", "toxic", draw.alias("at"))
-            .toPandas().sort_values("at"))
-    return train(rows["text"].tolist(), rows["toxic"].tolist())
+            .select(F.coalesce("text", F.lit("")).alias("text"), "toxic", draw.alias("at")))
+
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, marks, left = [], [], train_bytes
+        for frame in frames:
+            for text, toxic in zip(frame["text"], frame["toxic"]):
+                size = len(text.encode())
+                if size <= left:
+                    left -= size
+                    texts.append(text)
+                    marks.append(toxic)
+        model = train(texts, marks)
+        yield pd.DataFrame({"table": [model.table], "bias": [model.bias], "scale": [list(model.scale)]})
+
+    model = (rows.repartition(1).sortWithinPartitions("at")
+             .mapInPandas(fit, "table array<double>, bias double, scale array<double>").first())
+    if model is None:  # without labelled documents there is no task
+        return train([], [])
+    return ToxicWords(np.array(model.table), model.bias, tuple(model.scale))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicWords, reject: float = REJECT_SCORE
