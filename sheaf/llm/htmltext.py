@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
@@ -24,6 +25,11 @@ ASIDE_NAMES = frozenset(
     "consent notice notices alert popup modal newsletter subscribe signup login search share "
     "sharing social related recommended widget toolbar masthead complementary contentinfo "
     "header form pagination pager copyright legal gdpr".split())
+# Those of them that may as well name a part of the article, such as "share-price" or "legal-history":
+# inside an article they count only for parts made of links.
+LOOSE_NAMES = frozenset("search share sharing social related header form copyright legal toolbar widget".split())
+# Names of readers' comments.
+_REPLIES = re.compile(r"(?i)comment|repl(?:y|ies)|respon[ds]|discussion|feedback|talkback")
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
     "h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead "
@@ -38,7 +44,7 @@ CLOSES |= {tag: frozenset(["p"]) for tag in BLOCKS - {"br", "li", "dt", "dd", "t
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
-    r"(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>?", re.S)
+    r"(?P<attrs>(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>?", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -46,13 +52,15 @@ _WORD = re.compile(r"[a-z]+")
 class _Node:
     """An element: its place in the page's pieces of text and its counts."""
 
-    __slots__ = ("tag", "parent", "first", "last", "aside", "named", "chars", "tags", "links",
-                 "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "first", "last", "aside", "named", "loose", "linked", "inside", "chars",
+                 "tags", "links", "link_tags", "density", "sum")
 
     def __init__(self, tag: str, parent: _Node | None, first: int, aside: bool = False,
-                 named: bool = False):
+                 named: bool = False, loose: bool = False):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
-        self.aside, self.named = aside, named
+        self.aside, self.named, self.loose = aside, named, loose
+        self.linked = tag == "a" or bool(parent and parent.linked)
+        self.inside = tag in ("article", "main") or bool(parent and parent.inside)
         self.chars = self.tags = self.links = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -65,6 +73,7 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None], list[_Node]]:
     root = node = _Node("html", None, 0)
     nodes, pieces, owners = [root], [], []
     at, size = 0, len(html)
+    opened, unclosed = Counter(), set()  # open elements by tag; tags that no closing tag follows
 
     def text(piece: str) -> None:
         if piece:
@@ -88,18 +97,19 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None], list[_Node]]:
         if tag in BLOCKS:
             brk()
         if found["end"]:
-            up = node
-            while up is not root and up.tag != tag:
-                up = up.parent
-            if up is not root:  # else a closing tag without its opening
-                while node is not up.parent:
-                    node.last = len(pieces)
-                    node = node.parent
+            while opened[tag]:  # else a closing tag without its opening
+                done, node = node, node.parent
+                done.last = len(pieces)
+                opened[done.tag] -= 1
+                if done.tag == tag:
+                    break
             continue
         if tag in SKIPPED:
             if tag in ("svg", "math") and found["attrs"].endswith("/"):
                 continue
-            shut = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            shut = tag not in unclosed and re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            if not shut:
+                unclosed.add(tag)
             if shut:
                 at = shut.end()
             elif tag in RAW:
@@ -108,21 +118,22 @@ def _parse(html: str) -> tuple[list[_Node], list[str | None], list[_Node]]:
         shuts = CLOSES.get(tag, ())
         while node.tag in shuts:
             node.last = len(pieces)
+            opened[node.tag] -= 1
             node = node.parent
         names = " ".join(_NAMES.findall(found["attrs"])).lower() if found["attrs"] else ""
-        named = tag == "form" or tag != "body" and bool(
-            names and not ASIDE_NAMES.isdisjoint(_WORD.findall(names)))
+        told = ASIDE_NAMES.intersection(_WORD.findall(names)) if names and tag != "body" else ()
+        replies = bool(names and tag not in ("body", "article", "main") and _REPLIES.search(names))
+        named = tag == "form" or bool(told) or replies
+        loose = tag != "form" and not replies and LOOSE_NAMES.issuperset(told)
         aside = tag in ASIDE and tag != "form"
         if tag == "header" and not aside:  # a header is the article's own only inside it
-            up = node
-            while up and up.tag not in ("article", "main"):
-                up = up.parent
-            aside = up is None
-        child = _Node(tag, node, len(pieces), aside, named)
+            aside = not node.inside
+        child = _Node(tag, node, len(pieces), aside, named, loose)
         nodes.append(child)
         if tag in VOID or found["attrs"].endswith("/") and tag not in BLOCKS:
             continue
         node = child
+        opened[tag] += 1
     while node:
         node.last = len(pieces)
         node = node.parent
@@ -134,20 +145,22 @@ def _mark_asides(nodes: list[_Node], pieces: list[str | None], owners: list[_Nod
 
     A name may also be that of a frame around the article, such as "content-sidebar-wrap". So an
     element with most of the text outside links is no aside by name; on a page with article or
-    main elements, only the text in them counts.
+    main elements, only the text in them counts. Inside an article, a loose name counts only for a
+    part with at least as much text in links as outside.
     """
-    inside, linked = {None: False}, {None: False}
     for node in nodes:
         node.aside = node.aside or bool(node.parent and node.parent.aside)
-        inside[node] = inside[node.parent] or node.tag in ("article", "main")
-        linked[node] = linked[node.parent] or node.tag == "a"
-    sizes = [len("".join(piece.split())) if piece and not owner.aside and not linked[owner] else 0
-             for piece, owner in zip(pieces, owners)]
-    articles = [size if inside[owner] else 0 for size, owner in zip(sizes, owners)]
+    every = [len("".join(piece.split())) if piece and not owner.aside else 0 for piece, owner in zip(pieces, owners)]
+    sizes = [0 if owner.linked else size for size, owner in zip(every, owners)]
+    articles = [size if owner.inside else 0 for size, owner in zip(sizes, owners)]
     upto = [0, *accumulate(articles if any(articles) else sizes)]
+    plain, whole = [0, *accumulate(sizes)], [0, *accumulate(every)]
+    within = lambda sums, node: sums[node.last] - sums[node.first]
     for node in nodes:
-        node.aside = (node.aside or bool(node.parent and node.parent.aside)
-                      or node.named and 2 * (upto[node.last] - upto[node.first]) <= upto[-1])
+        told = node.named and 2 * within(upto, node) <= upto[-1]
+        if told and node.loose and node.parent and node.parent.inside:
+            told = 2 * within(plain, node) <= within(whole, node)
+        node.aside = node.aside or bool(node.parent and node.parent.aside) or told
 
 
 def main_text(html: str | None) -> str:
@@ -157,7 +170,7 @@ def main_text(html: str | None) -> str:
     against it. An element's density sum is that of its children together; the element with
     the greatest sum holds the article. The threshold is the least density on the path from
     there up to the body: parts of the chosen element below it are dropped if most of their
-    text is links, and blocks outside it that reach it are kept, as are headings beside the
+    text is links and no article element holds them, and blocks outside it that reach it are kept, as are headings beside the
     path. Parts that say by tag, class, id or role that they are menus, notices, adverts, forms
     or comments take no part; a class, id, role or form tag says nothing on an element with most
     of the page's text. White space inside a block becomes one space.
@@ -167,11 +180,7 @@ def main_text(html: str | None) -> str:
     for piece, owner in zip(pieces, owners):
         if piece and not owner.aside:
             owner.chars += (n := len("".join(piece.split())))
-            up = owner
-            while up and up.tag != "a":
-                up = up.parent
-            if up:
-                owner.links += n
+            owner.links += n * owner.linked
     for node in reversed(nodes):
         if node.parent and not node.aside:
             up = node.parent
@@ -197,11 +206,11 @@ def main_text(html: str | None) -> str:
         body = next((n for n in path if n.tag == "body"), path[-1])
         whole = body if best.chars < 0.5 * body.chars else best
     frames = set(path[path.index(whole) + 1:])
-    kept, linked = {None: False}, {None: False}
+    kept = {None: False}
     for node in nodes:
         up = node.parent
-        linked[node] = linked[up] or node.tag == "a"
-        if node.aside or node.tag in BLOCKS and node.density < least and node.links > 0.5 * node.chars:
+        if node.aside or (node.tag in BLOCKS and node.density < least and node.links > 0.5 * node.chars
+                          and not node.inside):
             kept[node] = False
         elif node is whole or kept[up]:
             kept[node] = True
@@ -217,7 +226,7 @@ def main_text(html: str | None) -> str:
                 block.append((piece, owner))
             continue
         if block and not kept[block[0][1]]:  # text beside other blocks counts as a block of its own
-            plain, links = (sum(len("".join(p.split())) for p, o in block if linked[o] == link)
+            plain, links = (sum(len("".join(p.split())) for p, o in block if o.linked == link)
                             for link in (False, True))
             if not plain or plain * plain / (plain + links) < least:
                 block = []
