@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -268,6 +268,15 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, train_docs: int = T
     return ToxicWords(np.array(model.table), model.bias, tuple(model.scale))
 
 
+def _scorer(model: ToxicWords) -> Callable[[str], Column]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            parts = [model.scores(texts.iloc[i:i + 500].tolist()) for i in range(0, len(texts), 500)]
+            yield pd.Series(np.concatenate(parts) if parts else np.empty(0))
+    return score
+
+
 def score_toxicity(documents: DataFrame, model: ToxicWords, reject: float = REJECT_SCORE
                    ) -> DataFrame:
     """``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from ``reject`` on).
@@ -275,16 +284,15 @@ def score_toxicity(documents: DataFrame, model: ToxicWords, reject: float = REJE
     Every row is kept and scored by its whole text; a NULL or empty text scores as one without
     words. Columns named like the new ones are replaced.
     """
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            parts = [model.scores(texts.iloc[i:i + 500].tolist()) for i in range(0, len(texts), 500)]
-            yield pd.Series(np.concatenate(parts) if parts else np.empty(0))
-
-    return (documents.withColumn("score", score(F.col("text")))
+    return (documents.withColumn("score", _scorer(model)("text"))
             .withColumn("predicted", (F.col("score") >= reject).cast("int")))
 
 
+def without_toxic(documents: DataFrame, model: ToxicWords, reject: float = REJECT_SCORE) -> DataFrame:
+    """The rows of ``documents`` that score below ``reject``, with their columns as they are."""
+    return documents.where(_scorer(model)("text") < reject)
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table, learnt from ``labels``."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
