@@ -28,6 +28,9 @@ SPAN, DECAY = 6, 0.5
 _STEPS = [(j, k, DECAY ** (k + 1)) for k in range(2, SPAN) for j in range(1, k)]
 _SIGNS = 32
 
+# Words whose scores a task remembers, and texts scored together: both take memory beside the JVM's.
+REMEMBERED, TEXTS = 100_000, 200
+
 # Runs of more letters are read in overlapping stretches, as words may hide in them.
 LONGEST, STRETCH, STEP = 48, 24, 12
 
@@ -106,7 +109,7 @@ class ToxicWords:
     def worst(self, texts: list[str | None]) -> np.ndarray:
         """Each text's highest word score; -3, less than any word's, without words."""
         each = [words_of(text) for text in texts]
-        if len(self.known) > 500_000:
+        if len(self.known) > REMEMBERED:
             self.known = {}
         new = list(set().union(*each).difference(self.known))
         self.known.update(zip(new, self.word_scores(new).tolist()))
@@ -123,11 +126,15 @@ def _svm(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, cost: float)
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-3
     for _ in range(12):
-        inside = labels * (rows @ found) < 1
-        part = rows[inside]
-        scaled = part * weights[inside, None].astype(np.float32)
-        step = np.linalg.solve(ridge + cost * (scaled.T @ part).astype(float),
-                               cost * (scaled.T @ labels[inside].astype(np.float32)).astype(float))
+        inside = np.flatnonzero(labels * (rows @ found) < 1)
+        curve, slope = ridge.copy(), np.zeros(rows.shape[1])
+        for i in range(0, len(inside), 4096):  # in parts, as copies of all rows would take much memory
+            at = inside[i:i + 4096]
+            part = rows[at]
+            scaled = part * (cost * weights[at, None]).astype(np.float32)
+            curve += scaled.T @ part
+            slope += scaled.T @ labels[at].astype(np.float32)
+        step = np.linalg.solve(curve, slope)
         if np.abs(step - found).max() < 1e-6:
             break
         found = step
@@ -174,22 +181,21 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
     rare = [innocent[i] for i in rng.permutation(len(innocent))[:OTHER_WORDS]]
     marks = suspects[:landmarks // 2] + rare[:landmarks // 2]
     word, part, weight = _subsequences(marks)
-    mark_rows = np.zeros((len(marks), _SIGNS ** 3), np.float32)
-    np.add.at(mark_rows, (word, part), weight)
-    values, vectors = np.linalg.eigh((mark_rows @ mark_rows.T).astype(float))
+    by_part = np.zeros((_SIGNS ** 3, len(marks)), np.float32)
+    np.add.at(by_part, (part, word), weight)
+    values, vectors = np.linalg.eigh((by_part.T @ by_part).astype(float))
     root = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
-    by_part = np.ascontiguousarray(mark_rows.T)
 
     def mapped(words: list[str]) -> np.ndarray:
         """Kernel values with the landmarks, turned so that products approximate the kernel."""
         rows = np.empty((len(words), len(marks)), np.float32)
-        for i in range(0, len(words), 200):
-            chunk = words[i:i + 200]
+        for i in range(0, len(words), 50):
+            chunk = words[i:i + 50]
             word, part, weight = _subsequences(chunk)
             order = np.argsort(word, kind="stable")
             starts = np.searchsorted(word[order], np.arange(len(chunk)))
             values = by_part[part[order]] * weight[order, None].astype(np.float32)
-            rows[i:i + 200] = np.add.reduceat(values, starts)
+            rows[i:i + 50] = np.add.reduceat(values, starts)
         return np.hstack([rows @ root, np.ones((len(words), 1), np.float32)])
 
     negatives = list(dict.fromkeys(innocent[:COMMON_WORDS] + rare))
@@ -204,7 +210,7 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
         times = np.array([min(picked[w], 50) for w in positives]
                          + [min(in_clean[w], 50) for w in negatives], float)
         found = _svm(np.vstack([mapped(positives), rows]), signs, times, COST)
-        model = ToxicWords((root @ found[:-1]) @ mark_rows, found[-1], (1.0, 0.0))
+        model = ToxicWords(by_part @ (root @ found[:-1]), found[-1], (1.0, 0.0))
         if turn == ROUNDS - 1:
             break
         picked = Counter(certain)
@@ -220,7 +226,9 @@ def train(texts: list[str | None], labels: list[int], landmarks: int = LANDMARKS
         hard = [w for w in hard if w not in known]
         if hard:
             negatives, rows = negatives + hard, np.vstack([rows, mapped(hard)])
-    scale = _logistic(model.worst(texts[::4])[:, None], np.array(labels[::4], float))
+    kept = texts[::4]
+    worst = np.concatenate([model.worst(kept[i:i + TEXTS]) for i in range(0, len(kept), TEXTS)])
+    scale = _logistic(worst[:, None], np.array(labels[::4], float))
     return ToxicWords(model.table, model.bias, tuple(scale))
 
 
@@ -272,7 +280,8 @@ def _scorer(model: ToxicWords) -> Callable[[str], Column]:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = [model.scores(texts.iloc[i:i + 500].tolist()) for i in range(0, len(texts), 500)]
+            parts = [model.scores(texts.iloc[i:i + TEXTS].tolist())
+                     for i in range(0, len(texts), TEXTS)]
             yield pd.Series(np.concatenate(parts) if parts else np.empty(0))
     return score
 
