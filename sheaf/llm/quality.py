@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.llm.columns import once
+from sheaf.session import materialize
 
 SPACE = r"[\x20\x09\x0A\x0B\x0C\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-# Single words and pairs of neighbours are hashed to buckets, so many different ones to each: with
-# more, junk hides among common words; with fewer, good texts are only known by their own words.
-GRAMS_PER_BUCKET = 24
-LEAST_BUCKETS = 1 << 14
+# Single words and pairs of neighbours are hashed to buckets. Their number grows with the root of
+# the corpus' bytes, as vocabularies do, so the table of all buckets stays small enough for every
+# executor: 6 MB for 30 GB of text, 320 MB for 100 TB.
+BUCKETS_PER_ROOT_BYTE = 8
+LEAST_BUCKETS = 1 << 16
+# Each bucket counts as if it held this many grams more, shared between trusted and other texts like
+# the whole corpus: rare grams say little.
+SMOOTHING = 16
 # Buckets are stored in rows of so many.
 ROW = 1 << 12
 # Least mean log-likelihood ratio a gram of a document that is kept, in standard deviations of the
 # ratios: they spread more the larger the corpus.
-THRESHOLD = -0.1
+THRESHOLD = -0.17
 
 
 def words_of(text: Column) -> Column:
@@ -45,9 +50,9 @@ def repeated_words(pairs: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the text.
 
     A window is two neighbouring pairs. Windows are hashed and sorted with their places in the
-    low bits, so equal ones become neighbours; places of repeated ones then count up to three
-    words each, less the overlap with the next. With places taking b bits, 63 - b bits of hash
-    tell windows apart.
+    low bits, so equal ones become neighbours; their pairs are then compared, as the hash has
+    fewer bits the longer the text. Places of repeated windows count up to three words each, less
+    the overlap with the next.
     """
     windows = F.size(pairs) - 2
     bits = F.ceil(F.log2(F.size(pairs) + F.lit(1))).cast("int")
@@ -58,8 +63,11 @@ def repeated_words(pairs: Column) -> Column:
         keyed = once(high, lambda high: F.transform(
             F.slice(pairs, 1, windows), lambda h, i: F.xxhash64(h, F.get(pairs, i + 1))
             .bitwiseAND(high).bitwiseOR(i.cast("long"))))
-        repeated = once(F.sort_array(keyed), lambda s: F.filter(s, lambda x, i: F.least(
-            x.bitwiseXOR(F.get(s, i + 1)), x.bitwiseXOR(F.get(s, i - 1))) <= low))
+        pair = lambda x, step: F.get(pairs, x.bitwiseAND(low).cast("int") + step)
+        same = lambda x, y: ((x.bitwiseXOR(y) <= low) & (pair(x, 0) == pair(y, 0))
+                             & (pair(x, 1) == pair(y, 1)))
+        repeated = once(F.sort_array(keyed), lambda s: F.filter(
+            s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))))
         return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
 
     def covered(at: Column) -> Column:
@@ -70,43 +78,37 @@ def repeated_words(pairs: Column) -> Column:
         once(mask, lambda low: once(places(low), covered)))
 
 
-def gram_ratios(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int, float, float]:
+def gram_ratios(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int, float]:
     """For each bucket, the log of its share in trusted texts over its share in all texts.
 
-    Returns a stored table ``(row, logs)`` with ROW buckets a row, the number of buckets, what is
-    to be added to each log, and the ratios' standard deviation from 0 over all grams. The raw
-    counts cover every document, the target counts all with an id in ``trusted (doc_id)``.
-    Add-one smoothing on both sides; without trusted texts every ratio is 0.
+    Returns a table ``(row, logs)`` with ROW buckets a row, the number of buckets, and the ratios'
+    standard deviation from 0 over all grams. The raw counts cover every document, the target
+    counts all with an id in ``trusted (doc_id)``. Without trusted texts every ratio is 0.
     """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = -(-max(LEAST_BUCKETS, int(BUCKETS_PER_ROOT_BYTE * math.sqrt(size))) // ROW) * ROW
     marked = (trusted.where("doc_id is not null").select("doc_id").distinct()
               .withColumn("trusted", F.lit(1)))
     exploded = F.explode(once(words_of(F.col("text")), lambda words: grams(words, pair_hashes(words))))
-    distinct = documents.select(exploded.alias("gram")).agg(F.approx_count_distinct("gram")).first()[0]
-    buckets = -(-max(LEAST_BUCKETS, distinct // GRAMS_PER_BUCKET) // ROW) * ROW
-    counts = (documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id", "left")
-              .select("trusted", exploded.alias("gram"))
-              .select((F.col("gram") % buckets).alias("bucket"), F.lit(1).alias("n"),
-                      F.coalesce("trusted", F.lit(0)).alias("t"))
-              .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("t").alias("t")))
-    # Smoothing: one more of each bucket, also of those without grams.
-    smooth = documents.sparkSession.range(buckets).select(
-        F.col("id").alias("bucket"), F.lit(1).cast("long").alias("n"), F.lit(1).cast("long").alias("t"))
-    log = F.log(F.col("t")) - F.log(F.col("n"))
-    table = (counts.union(smooth).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-             .withColumn("log", log)
-             .groupBy(F.floor(F.col("bucket") / ROW).alias("row"))
+    found = (documents.select("doc_id", "text").join(marked, "doc_id", "left")
+             .select("trusted", exploded.alias("gram"))
+             .select((F.col("gram") % buckets).alias("bucket"), F.lit(1).alias("n"),
+                     F.coalesce("trusted", F.lit(0)).alias("t")))
+    # Buckets without grams are listed too, so that a bucket's number tells its place.
+    empty = documents.sparkSession.range(buckets).select(
+        F.col("id").alias("bucket"), F.lit(0).alias("n"), F.lit(0).alias("t"))
+    counts = materialize(found.union(empty).groupBy("bucket")
+                         .agg(F.sum("n").alias("n"), F.sum("t").alias("t")))
+    n, t = counts.agg(F.sum("n"), F.sum("t")).first()
+    share = t / n if t else 1.0
+    log = (F.log((F.col("t") + SMOOTHING * share) / ((F.col("n") + SMOOTHING) * share))
+           if t else F.lit(0.0))
+    ratios = counts.select("bucket", "n", log.alias("log"))
+    square = ratios.agg(F.sum(F.col("n") * F.col("log") * F.col("log"))).first()[0]
+    table = (ratios.groupBy(F.floor(F.col("bucket") / ROW).alias("row"))
              .agg(F.sort_array(F.collect_list(F.struct("bucket", F.col("log").cast("float").alias("log"))))
-                  .alias("logs"), F.sum("n").alias("n"), F.sum("t").alias("t"),
-                  F.sum(F.col("n") * F.col("log")).alias("first"),
-                  F.sum(F.col("n") * F.col("log") * F.col("log")).alias("second"))
-             .withColumn("logs", F.col("logs.log")).checkpoint())
-    n, t, first, second = table.agg(*(F.sum(c) for c in ("n", "t", "first", "second"))).first()
-    table = table.select("row", "logs")
-    if t == buckets:
-        zeros = F.transform("logs", lambda _: F.lit(0.0).cast("float"))
-        return table.withColumn("logs", zeros), buckets, 0.0, 0.0
-    shift = math.log(n) - math.log(t)
-    return table, buckets, shift, math.sqrt(max(0.0, second / n + 2 * shift * first / n + shift * shift))
+                  .alias("logs")).withColumn("logs", F.col("logs.log")))
+    return table, buckets, math.sqrt(square / n) if n else 0.0
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD
@@ -120,7 +122,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
     at least ``threshold`` standard deviations. A NULL or empty text has no words and fails.
     Repeated rows are judged each; other columns are ignored.
     """
-    table, buckets, shift, spread = gram_ratios(documents, trusted)
+    table, buckets, spread = gram_ratios(documents, trusted)
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     read = lambda words: F.struct(
@@ -142,7 +144,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
             .join(F.broadcast(table), "row", "left")
             # A document's grams are in one partition, so they are added up before the shuffle.
             .groupBy("place", *counts).agg(F.avg(F.get("logs", F.col("at"))).alias("log"))
-            .withColumn("ratio", F.coalesce(F.col("log") + shift, F.lit(0.0)))
+            .withColumn("ratio", F.coalesce("log", F.lit(0.0)))
             .select(*counts, failed.alias("base_failed"),
                     (~failed & (F.col("ratio") >= threshold * spread)).alias("kept"), "ratio"))
 

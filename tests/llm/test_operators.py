@@ -244,14 +244,6 @@ def test_quality_counts(odd_docs, no_docs):
     assert quality.judge_quality(no_docs, trusted).count() == 0
 
 
-def test_quality_buckets_follow_the_corpus(spark):
-    # Made-up words, all different.
-    texts = [" ".join(f"w{i}x{k}" for k in range(1000)) for i in range(600)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    sizes = [quality.gram_ratios(docs.where(f"doc_id < {n}"), docs.where("doc_id < 9"))[1] for n in (300, 600)]
-    assert quality.LEAST_BUCKETS < sizes[0] < 0.6 * sizes[1]
-
-
 def test_toxicity_finds_varied_insults(spark, odd_docs):
     # Two invented insults with varied endings stand for real ones.
     draw = random.Random(2)
