@@ -29,44 +29,49 @@ THRESHOLD = -0.17
 
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order."""
-    words = F.split(text, SPACE + "+")
     # Only the first and the last part can be empty.
-    return F.when(text.rlike(rf"^{SPACE}|{SPACE}\z|^\z"), F.filter(words, lambda w: w != "")).otherwise(words)
+    return once(F.split(text, SPACE + "+"), lambda parts: F.when(
+        (F.get(parts, F.lit(0)) == "") | (F.element_at(parts, -1) == ""),
+        F.filter(parts, lambda w: w != "")).otherwise(parts))
 
 
-def pair_hashes(words: Column) -> Column:
-    """A non-negative hash of every word with the next one; the last word stands alone."""
-    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)).bitwiseAND(
-        F.lit((1 << 63) - 1)))
+def word_hashes(words: Column) -> Column:
+    """A hash of every word."""
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def grams(words: Column, pairs: Column) -> Column:
-    """Hashes of all pairs and all single words."""
-    singles = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << 63) - 1)))
-    return F.concat(pairs, singles)
+def pair_hashes(singles: Column) -> Column:
+    """A hash of every word with the next one, from :func:`word_hashes`; the last stands alone."""
+    return F.transform(singles, lambda h, i: F.xxhash64(h, F.get(singles, i + 1)))
+
+
+def bucket_of(gram: Column, buckets: int) -> Column:
+    """The bucket of a hash, from 0."""
+    return gram.bitwiseAND(F.lit((1 << 63) - 1)) % buckets
 
 
 def repeated_words(pairs: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the text.
 
-    A window is two neighbouring pairs. Windows are hashed and sorted with their places in the
-    low bits, so equal ones become neighbours; their pairs are then compared, as the hash has
-    fewer bits the longer the text. Places of repeated windows count up to three words each, less
-    the overlap with the next.
+    A window is two neighbouring pairs. If any two windows have one hash, hashes are sorted with
+    their places in the low bits, so equal ones become neighbours; their pairs are then compared,
+    as the hash has fewer bits the longer the text. Places of repeated windows count up to three
+    words each, less the overlap with the next.
     """
-    windows = F.size(pairs) - 2
     bits = F.ceil(F.log2(F.size(pairs) + F.lit(1))).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+    hashed = F.transform(F.slice(pairs, 1, F.greatest(F.size(pairs) - 2, F.lit(0))),
+                         lambda h, i: F.xxhash64(h, F.get(pairs, i + 1)))
 
-    def places(low: Column) -> Column:
-        high = F.lit((1 << 63) - 1).bitwiseXOR(low)
-        keyed = once(high, lambda high: F.transform(
-            F.slice(pairs, 1, windows), lambda h, i: F.xxhash64(h, F.get(pairs, i + 1))
-            .bitwiseAND(high).bitwiseOR(i.cast("long"))))
+    def places(windows: Column, low: Column) -> Column:
+        keyed = once(F.lit((1 << 63) - 1).bitwiseXOR(low), lambda high: F.transform(
+            windows, lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long"))))
         pair = lambda x, step: F.get(pairs, x.bitwiseAND(low).cast("int") + step)
         same = lambda x, y: ((x.bitwiseXOR(y) <= low) & (pair(x, 0) == pair(y, 0))
                              & (pair(x, 1) == pair(y, 1)))
-        repeated = once(F.sort_array(keyed), lambda s: F.filter(
+        alike = once(F.sort_array(keyed), lambda s: F.filter(s, lambda x, i: F.least(
+            x.bitwiseXOR(F.get(s, i + 1)), x.bitwiseXOR(F.get(s, i - 1))) <= low))
+        repeated = once(alike, lambda s: F.filter(
             s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))))
         return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
 
@@ -74,8 +79,9 @@ def repeated_words(pairs: Column) -> Column:
         steps = F.transform(at, lambda p, i: F.least(F.get(at, i + 1) - p, F.lit(3)))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step)
 
-    return F.when(windows < 2, F.lit(0).cast("long")).otherwise(
-        once(mask, lambda low: once(places(low), covered)))
+    return once(hashed, lambda windows: F.when(
+        F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(
+            once(mask, lambda low: once(places(windows, low), covered))))
 
 
 def gram_ratios(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int, float]:
@@ -87,13 +93,18 @@ def gram_ratios(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, in
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-max(LEAST_BUCKETS, int(BUCKETS_PER_ROOT_BYTE * math.sqrt(size))) // ROW) * ROW
-    marked = (trusted.where("doc_id is not null").select("doc_id").distinct()
-              .withColumn("trusted", F.lit(1)))
-    exploded = F.explode(once(words_of(F.col("text")), lambda words: grams(words, pair_hashes(words))))
-    found = (documents.select("doc_id", "text").join(marked, "doc_id", "left")
-             .select("trusted", exploded.alias("gram"))
-             .select((F.col("gram") % buckets).alias("bucket"), F.lit(1).alias("n"),
-                     F.coalesce("trusted", F.lit(0)).alias("t")))
+    # One row for 64 neighbouring ids. It is stored, so Spark knows its size and broadcasts it
+    # only below its own bound.
+    doc_id = F.col("doc_id").cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(F.lit(63)).cast("int"))
+    ids = materialize(trusted.groupBy(F.shiftright(doc_id, 6).alias("block")).agg(F.bit_or(bit).alias("ids")))
+    marked = (documents.select(F.shiftright(doc_id, 6).alias("block"), bit.alias("bit"), "text")
+              .join(ids, "block", "left")
+              .select("text", F.coalesce((F.col("ids").bitwiseAND(F.col("bit")) != 0).cast("int"), F.lit(0)).alias("t")))
+    exploded = F.explode(once(word_hashes(words_of(F.col("text"))),
+                              lambda singles: F.concat(singles, pair_hashes(singles))))
+    found = (marked.select("t", exploded.alias("gram"))
+             .select(bucket_of(F.col("gram"), buckets).alias("bucket"), F.lit(1).alias("n"), "t"))
     # Buckets without grams are listed too, so that a bucket's number tells its place.
     empty = documents.sparkSession.range(buckets).select(
         F.col("id").alias("bucket"), F.lit(0).alias("n"), F.lit(0).alias("t"))
@@ -128,11 +139,12 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
     read = lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        once(pair_hashes(words), lambda pairs: F.struct(
-            repeated_words(pairs).alias("n_repeat_words"), grams(words, pairs).alias("grams"))).alias("pairs"))
+        once(word_hashes(words), lambda singles: once(pair_hashes(singles), lambda pairs: F.struct(
+            repeated_words(pairs).alias("n_repeat_words"),
+            F.concat(singles, pairs).alias("grams")))).alias("pairs"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    bucket = F.col("gram") % buckets
+    bucket = bucket_of(F.col("gram"), buckets)
     return (documents.select(
                 "doc_id", once(words_of(text), read).alias("counts"),
                 F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
