@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.llm.columns import once
+from sheaf.llm.license_rules import signature_rules
 
 # ASCII signs that are no letter or digit. Spelt out one by one, the class is a bit table to the
 # regular-expression engine, several times faster than ranges.
@@ -17,103 +17,6 @@ WORD, BETWEEN_WORDS = f"[^{_SIGNS}]+", f"[{_SIGNS}]+"
 # Phrases that always count, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licence names: keyword, pattern over lower-case words with single spaces, label.
-NAMES = (
-    ("apache", "apache (?:software )?license,? (?:version )?2(?: 0)?", "apache-2.0"),
-    ("apache", "apache (?:software )?license (?:version )?1 1", "apache-1.1"),
-    ("apache", "apache (?:software )?license (?:version )?1 0", "apache-1.0"),
-    ("apache", "apache 2(?: 0)?(?: license)?", "apache-2.0"),
-    ("mit", "(?:the )?(?:mit|expat|x11) licen[cs]e", "mit"),
-    ("bsd", "(?:the )?(?:new|modified|revised|3 clause) bsd licen[cs]e", "bsd-3-clause"),
-    ("bsd", "bsd 3 clause(?: licen[cs]e)?", "bsd-3-clause"),
-    ("bsd", "(?:the )?(?:simplified|freebsd|2 clause) bsd licen[cs]e", "bsd-2-clause"),
-    ("bsd", "bsd 2 clause(?: licen[cs]e)?", "bsd-2-clause"),
-    ("bsd", "(?:the )?bsd licen[cs]e", "bsd"),
-    ("isc", "(?:the )?isc licen[cs]e", "isc"),
-    ("zlib", "(?:the )?zlib(?: libpng)? licen[cs]e", "zlib"),
-    ("boost", "boost software licen[cs]e(?: (?:version )?1 0)?", "bsl-1.0"),
-    ("mozilla", "mozilla public licen[cs]e (?:version )?2(?: 0)?", "mpl-2.0"),
-    ("mozilla", "mozilla public licen[cs]e (?:version )?1 1", "mpl-1.1"),
-    ("mozilla", "mozilla public licen[cs]e", "mpl"),
-    ("eclipse", "eclipse public licen[cs]e (?:v(?:ersion)? ?)?2(?: 0)?", "epl-2.0"),
-    ("eclipse", "eclipse public licen[cs]e(?: (?:v(?:ersion)? ?)?1 0)?", "epl-1.0"),
-    ("common development", "common development and distribution licen[cs]e", "cddl"),
-    ("european", "european union public licen[cs]e", "eupl"),
-    ("microsoft", "microsoft public licen[cs]e", "ms-pl"),
-    ("microsoft", "microsoft reciprocal licen[cs]e", "ms-rl"),
-    ("artistic", "artistic licen[cs]e (?:version )?2(?: 0)?", "artistic-2.0"),
-    ("artistic", "(?:perl )?artistic licen[cs]e", "artistic"),
-    ("unlicense", "(?:the )?unlicense", "unlicense"),
-    ("wtf", "wtfpl|do what the fuck you want to public licen[cs]e", "wtfpl"),
-    ("open font", "sil open font licen[cs]e(?: (?:version )?1 1)?", "ofl-1.1"),
-    ("python", "python software foundation licen[cs]e", "psf"),
-    ("php", "php licen[cs]e", "php"),
-    ("postgresql", "postgresql licen[cs]e", "postgresql"),
-    ("openssl", "openssl licen[cs]e", "openssl"),
-    ("academic", "academic free licen[cs]e", "afl"),
-    ("open software", "open software licen[cs]e", "osl"),
-    ("server side", "server side public licen[cs]e", "sspl"),
-    ("business source", "business source licen[cs]e", "busl"),
-    ("elastic", "elastic licen[cs]e", "elastic"),
-    ("free documentation", "gnu free documentation licen[cs]e", "gfdl"),
-    ("open database", "open (?:data commons open )?database licen[cs]e", "odbl"),
-    ("data commons", "open data commons attribution licen[cs]e", "odc-by"),
-    ("cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?", "cc0-1.0"),
-    ("public domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", "public-domain"),
-    ("public domain", "in the public domain", "public-domain"),
-    ("rights reserved", "all rights reserved", "proprietary"),
-)
-# Creative Commons licences: short and long name of each part.
-CC_PARTS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "attribution no ?deriv[a-z]*",
-            "by nc": "attribution non ?commercial", "by nc sa": "attribution non ?commercial share ?alike",
-            "by nc nd": "attribution non ?commercial no ?deriv[a-z]*"}
-CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0", "")
-# GNU licences: keyword and long name of each short one.
-GNU = {"gpl": ("general public", "(?:gnu )?general public licen[cs]e"),
-       "agpl": ("affero", "(?:gnu )?affero general public licen[cs]e"),
-       "lgpl": ("er general public", "(?:gnu )?lesser general public licen[cs]e")}
-GNU_VERSIONS = ("1", "2 1", "2", "3", "")
-# Whole sentences of licence texts: keyword, pattern, label.
-NOTICES = (
-    ("permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy",
-     "mit"),
-    ("permission to use", "permission to use copy modify and or distribute this software for any purpose", "isc"),
-    ("redistribution and use", "redistribution and use in source and binary forms with or without modification",
-     "bsd"),
-    ("you may not use this file", "you may not use this file except in compliance with the license", "apache"),
-    ("free software foundation", "under the terms of the gnu [a-z ]{0,30}license as published by the free "
-                                 "software foundation", "gpl"),
-    ("free and unencumbered", "this is free and unencumbered software released into the public domain",
-     "unlicense"),
-    ("without warranty", "without warranty of any kind", "no-warranty"),
-)
-# How a text says that a licence applies; a name alone may only be mentioned.
-GRANTS = ("(?:licensed|released|distributed|published|available|provided) under (?:the |an |a )?"
-          "(?:terms of (?:the )?)?",)
-
-
-def signature_rules() -> list[dict]:
-    """All rules in order of priority: ``keyword``, ``pattern``, ``label`` and ``sure`` (0 to 1)."""
-    names = list(NAMES)
-    for (short, long), version in itertools.product(CC_PARTS.items(), CC_VERSIONS):
-        label = "-".join(["cc", *short.split(), *([version.replace(" ", ".")] if version else [])])
-        tail = f" {version}" if version else ""
-        names += [(f"cc {short}{tail}", f"cc {short}{tail}", label),
-                  ("creative commons", f"creative commons {long}{tail}", label)]
-    for (short, (keyword, long)), version in itertools.product(GNU.items(), GNU_VERSIONS):
-        number = version.replace(" ", ".")
-        if version:
-            names += [(keyword, f"{long} (?:as published by the free software foundation )?"
-                                 f"(?:either )?(?:version |v ?){version}{later}", f"{short}-{number}{end}")
-                      for later, end in ((" or (?:any )?later", "+"), (" only", ""), ("", ""))]
-            names.append((short, f"{short} ?(?:v|version )?{version}", f"{short}-{number}"))
-        else:
-            names += [(keyword, long, short), (short, short, short)]
-    rules = [{"keyword": k, "pattern": p, "label": label, "sure": 1.0} for k, p, label in NOTICES]
-    rules += [{"keyword": k, "pattern": f"{grant}(?:{p})", "label": label, "sure": 1.0}
-              for grant in GRANTS for k, p, label in names]
-    return rules + [{"keyword": k, "pattern": p, "label": label, "sure": 0.6} for k, p, label in names]
-
 
 def _places(text: Column, bounded: Column) -> Column:
     """``(start, end)`` of every match of the pattern ``bounded`` in ``text``, in characters."""
